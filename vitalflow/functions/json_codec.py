@@ -7,8 +7,8 @@ fields are ignored and a wrongly typed field becomes NULL (quoted numbers are no
 the strings NaN and Infinity are). Dates must be ``yyyy-mm-dd``: the format is set
 explicitly, which turns off Spark's lenient fallback parser.
 
-The validity checks parse the value once more as a VARIANT, which keeps the JSON type of
-every field, so a text column holding a number can be told from one holding a string.
+The validity checks also parse the value as a VARIANT, which keeps the JSON type of every
+field, so a text column holding a number can be told from one holding a string.
 """
 
 from __future__ import annotations
@@ -23,10 +23,6 @@ from vitalflow.schemas import OBSERVATION
 
 JSON_READ_OPTIONS = {"dateFormat": "yyyy-MM-dd", "mode": "PERMISSIVE"}
 
-# Strings that a JSON number field may hold instead of a number.
-NON_FINITE_NUMBER_STRINGS = ("NaN", "Infinity", "+Infinity", "-Infinity")
-
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def encode_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -67,26 +63,21 @@ def decode_observations(df: DataFrame, value_col: str = "value",
     return parsed.select(*keep, *[F.col(f"__obs.{f.name}").alias(f.name) for f in schema.fields])
 
 
-def _field_kind(v: Column, name: str) -> Column:
-    """JSON type name of one top-level field of a VARIANT object (NULL when absent)."""
-    return F.schema_of_variant(F.variant_get(v, f"$['{name}']", "variant"))
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def decode_json_flagged(value: str | Column, schema: T.StructType = OBSERVATION) -> Column:
+    """Like ``decode_json``, plus a ``_corrupt_record`` field that holds the text of any
+    value the parser could not bind cleanly (bad numbers, bad dates, broken JSON)."""
+    c = F.col(value) if isinstance(value, str) else value
+    flagged = T.StructType(schema.fields + [T.StructField(CORRUPT_RECORD, T.StringType(), True)])
+    return F.from_json(c, flagged, {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_RECORD})
 
 
-def field_is_valid(v: Column, name: str, data_type: T.DataType) -> Column:
-    """True when the field is absent, null or of a usable JSON type for ``data_type``."""
-    kind = _field_kind(v, name)
-    absent = kind.isNull() | (kind == F.lit("VOID"))
-    if isinstance(data_type, T.StringType):
-        ok = kind == F.lit("STRING")
-    elif isinstance(data_type, T.DateType):
-        text = F.try_variant_get(v, f"$['{name}']", "string")
-        ok = (kind == F.lit("STRING")) & text.rlike(ISO_DATE_PATTERN) & \
-            F.try_to_date(text, "yyyy-MM-dd").isNotNull()
-    else:
-        text = F.try_variant_get(v, f"$['{name}']", "string")
-        numeric = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
-        ok = numeric | ((kind == F.lit("STRING")) & text.isin(*NON_FINITE_NUMBER_STRINGS))
-    return absent | ok
+def _text_field_ok(v: Column, name: str) -> Column:
+    """True when a top-level field is absent, null or a JSON string."""
+    kind = F.schema_of_variant(F.variant_get(v, f"$['{name}']", "variant"))
+    return kind.isNull() | kind.isin("VOID", "STRING")
 
 
 def message_problem(value_text: str | Column,
@@ -95,21 +86,24 @@ def message_problem(value_text: str | Column,
     """Why a JSON value cannot be used as a row of ``schema``, or NULL when it can.
 
     ``not_object`` when the value is NULL, empty or not one JSON object; ``bad_field``
-    when a named field holds a value of the wrong JSON type; ``no_date`` when no usable
-    ``date_col`` results.
+    when a named field holds a value of the wrong JSON type (a text column needs a string,
+    a number column a JSON number or a NaN/Infinity string, a date a ``yyyy-mm-dd``
+    string); ``no_date`` when no usable ``date_col`` results.
+
+    Number and date fields are checked by the typed parse itself, which flags what it
+    cannot bind; text fields are checked on a VARIANT parse, which keeps JSON types.
     """
     text = F.col(value_text) if isinstance(value_text, str) else value_text
     v = F.try_parse_json(text)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    all_valid = F.lit(True)
+    decoded = decode_json_flagged(text, schema)
+    fields_ok = decoded[CORRUPT_RECORD].isNull()
     for f in schema.fields:
-        all_valid = all_valid & field_is_valid(v, f.name, f.dataType)
-    no_date = F.lit(False)
-    if date_col is not None:
-        no_date = F.try_variant_get(v, f"$['{date_col}']", "string").isNull()
+        if isinstance(f.dataType, T.StringType):
+            fields_ok = fields_ok & _text_field_ok(v, f.name)
+    no_date = decoded[date_col].isNull() if date_col is not None else F.lit(False)
     return (
         F.when(~is_object, F.lit("not_object"))
-        .when(~all_valid, F.lit("bad_field"))
+        .when(~fields_ok, F.lit("bad_field"))
         .when(no_date, F.lit("no_date"))
     )
-
