@@ -108,3 +108,23 @@ def inspect_topic_text(spark: SparkSession, tables_dir: str,
     msgs = topic_records(spark, tables_dir, topic)
     return msgs.select("partition", "offset",
                        J.decode_text("key").alias("key"), J.decode_text("value").alias("value"))
+
+
+def export_table_parallel(spark: SparkSession, tables_dir: str, predicate: str | None = None,
+                          num_partitions: int = 8) -> DataFrame:
+    """The whole observation table, read once in parallel; a predicate reaches the source.
+
+    The folder's Parquet table is read by file splits. The same call on a JDBC table
+    splits the read into ``num_partitions`` date ranges (see ``table_store.read_table``).
+    """
+    from vitalflow.sources.table_store import FileTable, read_table as read_store
+    from vitalflow.sources.tables import table_path
+
+    table = FileTable(table_path(tables_dir, "covid_data"))
+    return read_store(spark, table, predicate=predicate, split_column="date",
+                      num_partitions=num_partitions).select(*OBSERVATION_COLUMNS)
+
+
+EXPORT_TABLE_SQL = """
+SELECT * FROM covid_data
+"""

@@ -1,0 +1,152 @@
+"""Keyed state kept across micro-batches as versioned, bucketed Parquet snapshots.
+
+Rows are spread over a fixed number of buckets by a hash of their key. Version ``v`` of
+the state is written to ``<root>/v=<v>/`` and holds only the buckets a micro-batch
+touched; a small manifest ``<root>/_manifests/<v>.json`` maps every bucket to the
+version that holds its current rows. The manifest is written last, so it is the commit
+point of a version.
+
+* A micro-batch reads the buckets it touches from the latest manifest *before* its own
+  version and writes the new version elsewhere, so the snapshot being read is never
+  overwritten.
+* A replayed micro-batch starts from the same base and rewrites the same version, so
+  replays are idempotent; the stream's checkpoint decides which batch runs next after a
+  restart.
+* Only touched buckets are rewritten: the work per batch grows with the keys it changes,
+  not with the whole state.
+
+The manifest has one entry per bucket, so the driver only ever handles a bounded list of
+bucket numbers, never rows.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "__bucket"
+
+
+@dataclass(frozen=True)
+class SnapshotStore:
+    """A bucketed, versioned snapshot folder."""
+
+    root: str
+    buckets: int = 64
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root.rstrip('/')}/v={version:012d}"
+
+    def bucket_path(self, version: int, bucket: int) -> str:
+        return f"{self.version_path(version)}/{BUCKET}={bucket}"
+
+    def manifest_dir(self) -> str:
+        return f"{self.root.rstrip('/')}/_manifests"
+
+
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """The bucket of each row, from a hash of its key columns (NULLs hash alike)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _manifest_versions(spark: SparkSession, store: SnapshotStore) -> list[int]:
+    p, fs = _fs(spark, store.manifest_dir())
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(int(n[:-5]) for n in names if n.endswith(".json") and not n.startswith("."))
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    p, fs = _fs(spark, path)
+    tmp, _ = _fs(spark, f"{path}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(p):
+        fs.delete(p, False)
+    fs.rename(tmp, p)
+
+
+def manifest(spark: SparkSession, store: SnapshotStore, before: int | None = None) -> tuple[int | None, dict[int, int]]:
+    """The latest committed manifest, optionally only among versions below ``before``."""
+    versions = [v for v in _manifest_versions(spark, store) if before is None or v < before]
+    if not versions:
+        return None, {}
+    v = versions[-1]
+    data = json.loads(_read_text(spark, f"{store.manifest_dir()}/{v:012d}.json"))
+    return v, {int(b): int(at) for b, at in data["buckets"].items()}
+
+
+def read_state(spark: SparkSession, store: SnapshotStore, schema: T.StructType,
+               before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+    """State rows of the latest committed version (below ``before``), optionally only of
+    some buckets."""
+    _, where = manifest(spark, store, before)
+    wanted = where if buckets is None else {b: where[b] for b in buckets if b in where}
+    paths = [store.bucket_path(at, b) for b, at in sorted(wanted.items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def commit(spark: SparkSession, store: SnapshotStore, version: int, rows: DataFrame,
+           key: Sequence[str], touched: Sequence[int]) -> None:
+    """Write the rows of the touched buckets as ``version`` and commit its manifest.
+
+    ``rows`` holds the complete new contents of every touched bucket.
+    """
+    out = rows.withColumn(BUCKET, bucket_of(key, store.buckets))
+    out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(store.version_path(version))
+    _, where = manifest(spark, store, before=version)
+    where.update({int(b): version for b in touched})
+    _write_text(spark, f"{store.manifest_dir()}/{version:012d}.json",
+                json.dumps({"version": version, "buckets": {str(b): v for b, v in sorted(where.items())}}))
+
+
+def upsert(spark: SparkSession, store: SnapshotStore, version: int, updates: DataFrame,
+           key: Sequence[str], order: str, schema: T.StructType) -> DataFrame:
+    """Merge ``updates`` into the state: per key the row with the greatest ``order`` wins.
+
+    Rows of the base version and the updates compete alike, so an update older than what
+    the state holds changes nothing. Returns the merged rows of the touched buckets.
+    """
+    cols = [f.name for f in schema.fields]
+    keyed = updates.select(*cols).withColumn(BUCKET, bucket_of(key, store.buckets))
+    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+    base = read_state(spark, store, schema, before=version, buckets=touched)
+    both = base.select(*cols).unionByName(keyed.drop(BUCKET))
+    winner = both.groupBy(*key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols if c not in key]), F.col(order)).alias("__w"))
+    merged = winner.select(*key, "__w.*").select(*cols)
+    commit(spark, store, version, merged, key, touched)
+    return read_state(spark, store, schema, buckets=touched)
