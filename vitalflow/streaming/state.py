@@ -60,6 +60,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _manifest_versions(spark: SparkSession, store: SnapshotStore) -> list[int]:
     p, fs = _fs(spark, store.manifest_dir())
     if not fs.exists(p):
@@ -113,7 +118,9 @@ def read_state(spark: SparkSession, store: SnapshotStore, schema: T.StructType,
     some buckets."""
     _, where = manifest(spark, store, before)
     wanted = where if buckets is None else {b: where[b] for b in buckets if b in where}
-    paths = [store.bucket_path(at, b) for b, at in sorted(wanted.items())]
+    # A bucket emptied by a version has no folder in it, and reads as empty.
+    paths = [path for b, at in sorted(wanted.items())
+             if _exists(spark, path := store.bucket_path(at, b))]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -134,19 +141,23 @@ def commit(spark: SparkSession, store: SnapshotStore, version: int, rows: DataFr
 
 
 def upsert(spark: SparkSession, store: SnapshotStore, version: int, updates: DataFrame,
-           key: Sequence[str], order: str, schema: T.StructType) -> DataFrame:
+           key: Sequence[str], order: str, schema: T.StructType) -> tuple[DataFrame, list[int]]:
     """Merge ``updates`` into the state: per key the row with the greatest ``order`` wins.
 
     Rows of the base version and the updates compete alike, so an update older than what
-    the state holds changes nothing. Returns the merged rows of the touched buckets.
+    the state holds changes nothing. Returns the merged rows of the touched buckets and
+    the list of those buckets. The updates are computed once and kept for the merge.
     """
     cols = [f.name for f in schema.fields]
-    keyed = updates.select(*cols).withColumn(BUCKET, bucket_of(key, store.buckets))
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-    base = read_state(spark, store, schema, before=version, buckets=touched)
-    both = base.select(*cols).unionByName(keyed.drop(BUCKET))
-    winner = both.groupBy(*key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c not in key]), F.col(order)).alias("__w"))
-    merged = winner.select(*key, "__w.*").select(*cols)
-    commit(spark, store, version, merged, key, touched)
-    return read_state(spark, store, schema, buckets=touched)
+    keyed = updates.select(*cols).withColumn(BUCKET, bucket_of(key, store.buckets)).persist()
+    try:
+        touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
+        base = read_state(spark, store, schema, before=version, buckets=touched)
+        both = base.select(*cols).unionByName(keyed.drop(BUCKET))
+        winner = both.groupBy(*key).agg(
+            F.max_by(F.struct(*[F.col(c) for c in cols if c not in key]), F.col(order)).alias("__w"))
+        merged = winner.select(*key, "__w.*").select(*cols)
+        commit(spark, store, version, merged, key, touched)
+    finally:
+        keyed.unpersist()
+    return read_state(spark, store, schema, buckets=touched), touched
