@@ -85,3 +85,27 @@ def test_report_from_change_log_is_report_of_state(spark, sf_mid):
     report = P.report_from_change_log(spark, sf_mid)
     assert report.count() == state.where("date >= DATE'2020-03-01'").count()
     assert report.select("location", "date").distinct().count() == report.count()
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_captured_changes_rebuild_the_new_snapshot(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    from vitalflow.operators import changes as C
+    from vitalflow.sources.tables import read_table
+
+    tables = request.getfixturevalue(folder)
+    old = read_table(spark, tables, "covid_data_prev")
+    new = read_table(spark, tables, "covid_data")
+    captured = C.capture_changes(old, new)
+    assert {r.op for r in captured.select("op").distinct().collect()} == {"c", "u", "d"}
+    start = C.canonical_rows(old).select(
+        F.lit(0).cast("bigint").alias("seq"), F.lit("c").alias("op"),
+        F.lit(None).cast(captured.schema["before"].dataType).alias("before"),
+        F.struct(*OBSERVATION_COLUMNS).alias("after"))
+    log = start.unionByName(captured.select(F.lit(1).cast("bigint").alias("seq"), "op", "before", "after"))
+    rebuilt = C.apply_changes(log).drop("seq")
+    expected = C.canonical_rows(new)
+    assert_same_rows(rebuilt.collect(), expected.collect())
+    unchanged = C.capture_changes(new, new)
+    assert unchanged.count() == 0

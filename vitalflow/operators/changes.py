@@ -145,3 +145,42 @@ def schema_history(changes: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("first_seq"), F.count_distinct("seq").alias("changes"))
     )
 
+
+
+def canonical_rows(df: DataFrame, key: Sequence[str] = OBSERVATION_KEY,
+                   columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
+    """One row per key: among a key's rows, the one with the greatest row hash.
+
+    Exact repeats collapse, and a key with conflicting rows keeps one of them
+    deterministically. It is one ``max_by`` aggregation, computed partially before the
+    shuffle.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    best = df.groupBy(*key).agg(F.max_by(row, F.xxhash64(*[F.col(c) for c in columns])).alias("__row"))
+    return best.select("__row.*")
+
+
+def capture_changes(old: DataFrame, new: DataFrame, key: Sequence[str] = OBSERVATION_KEY,
+                    columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
+    """Net row-level changes from snapshot ``old`` to snapshot ``new``.
+
+    One row per changed key: the key, ``op`` (``c``, ``u`` or ``d``), ``before`` and
+    ``after`` images (NULL where absent). Both snapshots are first reduced to one row per
+    key (``canonical_rows``); NULL key parts compare equal. Applying the changes to the
+    reduced ``old`` gives the reduced ``new``.
+    """
+    o = canonical_rows(old, key, columns).select(
+        *[F.col(k).alias(f"__o_{k}") for k in key], F.struct(*columns).alias("before"))
+    n = canonical_rows(new, key, columns).select(
+        *[F.col(k).alias(f"__n_{k}") for k in key], F.struct(*columns).alias("after"))
+    cond = None
+    for k in key:
+        c = F.col(f"__o_{k}").eqNullSafe(F.col(f"__n_{k}"))
+        cond = c if cond is None else cond & c
+    joined = o.join(n, cond, "full_outer")
+    in_old = F.col("before").isNotNull()
+    in_new = F.col("after").isNotNull()
+    op = (F.when(in_old & in_new, F.lit("u")).when(in_new, F.lit("c")).otherwise(F.lit("d")))
+    changed = ~(in_old & in_new) | ~F.col("before").eqNullSafe(F.col("after"))
+    keys = [F.when(in_new, F.col(f"__n_{k}")).otherwise(F.col(f"__o_{k}")).alias(k) for k in key]
+    return joined.where(changed).select(*keys, op.alias("op"), "before", "after")

@@ -43,3 +43,10 @@ def report_from_change_log(spark: SparkSession, tables_dir: str,
                            cutoff: dt.date | str = R.REPORT_CUTOFF) -> DataFrame:
     """The rate report over the current state rebuilt from the change log."""
     return R.rate_report(apply_change_log(spark, tables_dir), cutoff)
+
+
+def capture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net changes of the watched table from its earlier snapshot to its current one."""
+    old = read_table(spark, tables_dir, "covid_data_prev")
+    new = read_table(spark, tables_dir, "covid_data")
+    return C.capture_changes(old, new)
