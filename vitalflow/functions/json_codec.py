@@ -55,11 +55,12 @@ def decode_observations(df: DataFrame, value_col: str = "value",
 
     ``keep`` names columns of ``df`` to carry in front of the decoded ones. Parsing with a
     narrower ``schema`` (for example only the columns a report reads) prunes the work of
-    the JSON parser.
+    the JSON parser. Each value is parsed once: the parse sits behind a one-element
+    ``inline``, so a later filter on one field does not parse the value again.
     """
     text = decode_text(value_col) if isinstance(df.schema[value_col].dataType, T.BinaryType) \
         else F.col(value_col)
-    parsed = df.select(*keep, decode_json(text, schema).alias("__obs"))
+    parsed = df.select(*keep, F.inline(F.array(F.struct(decode_json(text, schema).alias("__obs")))))
     return parsed.select(*keep, *[F.col(f"__obs.{f.name}").alias(f.name) for f in schema.fields])
 
 
@@ -95,7 +96,7 @@ def message_problem(value_text: str | Column,
     """
     text = F.col(value_text) if isinstance(value_text, str) else value_text
     v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & v.isNotNull(), F.lit(False))
     decoded = decode_json_flagged(text, schema)
     fields_ok = decoded[CORRUPT_RECORD].isNull()
     for f in schema.fields:

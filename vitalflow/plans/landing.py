@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalflow.functions import csv_cells as C
+from vitalflow.functions.evaluation import once
 from vitalflow.operators import report as R
 from vitalflow.schemas import OBSERVATION, OBSERVATION_COLUMNS
 from vitalflow.sources.tables import read_table
@@ -36,7 +37,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Data lines bound by position to the 56 observation columns, typed."""
-    cells = data_lines(lines).select("file_name", "line_no", C.split_cells("text").alias("cells"))
+    kept = data_lines(lines).select("file_name", "line_no", "text")
+    cells = once(kept, C.split_cells("text"), "cells")
     return C.type_observations(cells, keep=("file_name", "line_no"), cells="cells")
 
 
@@ -59,12 +61,12 @@ def parse_lines_by_name(lines: DataFrame, max_cells: int | None = None) -> DataF
     header, found with one small aggregate.
     """
     headers = _header_names(lines)
+    widest, n_files = headers.agg(F.max(F.size("names")), F.count(F.lit(1))).first()
     if max_cells is None:
-        max_cells = headers.agg(F.max(F.size("names"))).first()[0] or len(OBSERVATION_COLUMNS)
-    n_files = headers.count()
+        max_cells = widest or len(OBSERVATION_COLUMNS)
     positions = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(max_cells)])
-    cells = data_lines(lines).select(
-        "file_name", "line_no", C.split_cells("text", positions).alias("cells"))
+    cells = once(data_lines(lines).select("file_name", "line_no", "text"),
+                 C.split_cells("text", positions), "cells")
     cells = cells.select("file_name", "line_no",
                          F.array(*[F.col(f"cells.c{i}") for i in range(max_cells)]).alias("cells"))
     side = F.broadcast(headers) if n_files <= HEADER_BROADCAST_MAX_FILES else headers
@@ -88,9 +90,9 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     ``cell_count`` when a line has other than 56 cells; else ``bad_value`` when a
     non-empty cell does not convert to its column's type.
     """
-    dl = data_lines(lines)
-    cells = dl.select("file_name", "line_no", "line", C.cell_count("text").alias("n_cells"),
-                      C.split_cells("text").alias("cells"))
+    dl = data_lines(lines).select("file_name", "line_no", "line", "text",
+                                  C.cell_count("text").alias("n_cells"))
+    cells = once(dl, C.split_cells("text"), "cells")
     numbers = [F.col(f"cells.{f.name}") for f in OBSERVATION.fields
                if isinstance(f.dataType, T.DoubleType)]
     fits = C.numbers_fit(numbers) & C.cell_fits(F.col("cells.date"), T.DateType())

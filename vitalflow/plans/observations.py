@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.functions import json_codec as J
+from vitalflow.functions.evaluation import once
 from vitalflow.operators import report as R
 from vitalflow.schemas import OBSERVATION_COLUMNS
 from vitalflow.sources.tables import read_table
@@ -95,11 +96,8 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str,
     """Messages of the observation topic whose value cannot be used, with the reason."""
     msgs = topic_records(spark, tables_dir, topic)
     text = J.decode_text("value")
-    return (
-        msgs.select("partition", "offset", text.alias("value"))
-        .withColumn("reason", J.message_problem("value"))
-        .where(F.col("reason").isNotNull())
-    )
+    values = msgs.select("partition", "offset", text.alias("value"))
+    return once(values, J.message_problem("value"), "reason").where(F.col("reason").isNotNull())
 
 
 def inspect_topic_text(spark: SparkSession, tables_dir: str,
