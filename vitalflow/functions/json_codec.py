@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalflow.functions.evaluation import once
 from vitalflow.schemas import OBSERVATION
 
 JSON_READ_OPTIONS = {"dateFormat": "yyyy-MM-dd", "mode": "PERMISSIVE"}
@@ -81,30 +82,33 @@ def _text_field_ok(v: Column, name: str) -> Column:
     return kind.isNull() | kind.isin("VOID", "STRING")
 
 
-def message_problem(value_text: str | Column,
-                    schema: T.StructType = OBSERVATION,
-                    date_col: str | None = "date") -> Column:
-    """Why a JSON value cannot be used as a row of ``schema``, or NULL when it can.
+def message_problems(df: DataFrame, value_col: str = "value",
+                     schema: T.StructType = OBSERVATION,
+                     date_col: str | None = "date") -> DataFrame:
+    """``df`` with ``reason``: why each JSON value cannot be used as a row of ``schema``.
 
     ``not_object`` when the value is NULL, empty or not one JSON object; ``bad_field``
     when a named field holds a value of the wrong JSON type (a text column needs a string,
     a number column a JSON number or a NaN/Infinity string, a date a ``yyyy-mm-dd``
-    string); ``no_date`` when no usable ``date_col`` results.
+    string); ``no_date`` when no usable ``date_col`` results; NULL when usable.
 
     Number and date fields are checked by the typed parse itself, which flags what it
-    cannot bind; text fields are checked on a VARIANT parse, which keeps JSON types.
+    cannot bind; text fields are checked on a VARIANT parse, which keeps JSON types. Both
+    parses run once per value.
     """
-    text = F.col(value_text) if isinstance(value_text, str) else value_text
-    v = F.try_parse_json(text)
+    text = F.col(value_col)
+    parsed = F.struct(F.try_parse_json(text).alias("v"), decode_json_flagged(text, schema).alias("d"))
+    staged = once(df, parsed, "__parsed")
+    v, decoded = F.col("__parsed.v"), F.col("__parsed.d")
     is_object = F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & v.isNotNull(), F.lit(False))
-    decoded = decode_json_flagged(text, schema)
     fields_ok = decoded[CORRUPT_RECORD].isNull()
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
             fields_ok = fields_ok & _text_field_ok(v, f.name)
     no_date = decoded[date_col].isNull() if date_col is not None else F.lit(False)
-    return (
+    reason = (
         F.when(~is_object, F.lit("not_object"))
         .when(~fields_ok, F.lit("bad_field"))
         .when(no_date, F.lit("no_date"))
     )
+    return staged.withColumn("reason", reason).drop("__parsed")

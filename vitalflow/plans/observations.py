@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.functions import json_codec as J
-from vitalflow.functions.evaluation import once
 from vitalflow.operators import report as R
 from vitalflow.schemas import OBSERVATION_COLUMNS
 from vitalflow.sources.tables import read_table
@@ -97,7 +96,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str,
     msgs = topic_records(spark, tables_dir, topic)
     text = J.decode_text("value")
     values = msgs.select("partition", "offset", text.alias("value"))
-    return once(values, J.message_problem("value"), "reason").where(F.col("reason").isNotNull())
+    return J.message_problems(values).where(F.col("reason").isNotNull())
 
 
 def inspect_topic_text(spark: SparkSession, tables_dir: str,
