@@ -6,10 +6,13 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalflow.operators import changes as C
 from vitalflow.operators import report as R
+from vitalflow.sources.table_store import write_folder
 from vitalflow.sources.tables import read_table
+from vitalflow.streaming.runs import new_job_dir
 
 WATCHED_TABLE = "covid_data"
 
@@ -27,12 +30,20 @@ def route_changes_by_table(spark: SparkSession, tables_dir: str,
     return C.route_changes(table_changes(spark, tables_dir), tables, prefix)
 
 
-def apply_change_log(spark: SparkSession, tables_dir: str, table: str = WATCHED_TABLE) -> DataFrame:
-    """Current state of the watched table rebuilt from its change log."""
-    changes = table_changes(spark, tables_dir).where(f"table = '{table}'")
+def current_state(spark: SparkSession, tables_dir: str, table: str = WATCHED_TABLE) -> DataFrame:
+    """Current state of a captured table folded from its change log (lazy)."""
+    changes = table_changes(spark, tables_dir).where(F.col("table") == F.lit(table))
     return C.apply_changes(changes)
 
 
+def apply_change_log(spark: SparkSession, tables_dir: str, table: str = WATCHED_TABLE) -> DataFrame:
+    """Current state of the watched table rebuilt from its change log, written as a
+    table in a fresh job folder and read back."""
+    out = f"{new_job_dir(spark, 'current_state')}/{table}"
+    write_folder(current_state(spark, tables_dir, table), out)
+    return spark.read.parquet(out)
+
+
 
 def change_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct set of row fields per captured table and where it first appears."""
@@ -42,7 +53,7 @@ def change_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_from_change_log(spark: SparkSession, tables_dir: str,
                            cutoff: dt.date | str = R.REPORT_CUTOFF) -> DataFrame:
     """The rate report over the current state rebuilt from the change log."""
-    return R.rate_report(apply_change_log(spark, tables_dir), cutoff)
+    return R.rate_report(current_state(spark, tables_dir), cutoff)
 
 
 def capture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ from vitalflow.functions import csv_cells as C
 from vitalflow.functions.evaluation import once
 from vitalflow.operators import report as R
 from vitalflow.schemas import OBSERVATION, OBSERVATION_COLUMNS
+from vitalflow.sources.table_store import write_folder
 from vitalflow.sources.tables import read_table
+from vitalflow.streaming.runs import new_job_dir
 
 # Header tables up to this many files are broadcast to the data lines; beyond it the
 # join shuffles both sides and adaptive execution splits skewed files.
@@ -102,9 +104,24 @@ def bad_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
 
 
+def load_with_quarantine(lines: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Load the landing lines into ``<out>/loaded`` and set the lines that do not fit the
+    schema aside in ``<out>/quarantine``, next to them. Returns both folders."""
+    loaded, quarantined = f"{out_dir}/loaded", f"{out_dir}/quarantine"
+    write_folder(parse_lines(lines), loaded)
+    write_folder(bad_lines(lines), quarantined)
+    return loaded, quarantined
+
+
 def quarantine_bad_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing data lines that do not fit the schema, with the reason."""
-    return bad_lines(read_table(spark, tables_dir, "landing_lines"))
+    """The landing data lines that do not fit the schema, with the reason.
+
+    The lines are loaded and quarantined into a fresh job folder; the result is the
+    quarantine folder as written.
+    """
+    lines = read_table(spark, tables_dir, "landing_lines")
+    _, quarantined = load_with_quarantine(lines, new_job_dir(spark, "load_landing"))
+    return spark.read.parquet(quarantined)
 
 
 def rate_report_from_csv(spark: SparkSession, tables_dir: str,

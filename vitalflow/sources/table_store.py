@@ -187,3 +187,12 @@ def read_table(spark: SparkSession, table: Table, schema: T.StructType | None =
         preds = [f"({p}) AND ({predicate})" for p in preds]
     return spark.read.jdbc(table.url, table.table, predicates=preds, properties=props)
 
+
+
+def write_folder(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a frame as a Parquet folder, replacing it; with ``partition_by`` one
+    sub-folder per value (``<column>=<value>``)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
