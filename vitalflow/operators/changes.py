@@ -27,12 +27,22 @@ CREATE_OPS = ("r", "c")
 CHANGE_OPS = ("r", "c", "u", "d")
 OBSERVATION_KEY = ("location", "date")
 
-_WRAPPED = T.StructType(CHANGE_ENVELOPE.fields + [T.StructField("payload", CHANGE_ENVELOPE, True)])
-_RAW_IMAGES = T.StructType([
-    T.StructField("before", T.StringType(), True),
-    T.StructField("after", T.StringType(), True),
-])
-_RAW_WRAPPED = T.StructType(_RAW_IMAGES.fields + [T.StructField("payload", _RAW_IMAGES, True)])
+_HEADER = [f for f in CHANGE_ENVELOPE.fields if f.name not in ("before", "after")]
+_RAW_IMAGES = [T.StructField("before", T.StringType(), True), T.StructField("after", T.StringType(), True)]
+
+
+def _envelope(images: str | None) -> T.StructType:
+    """The envelope schema to parse: header fields, plus typed or raw images."""
+    if images == "typed":
+        fields = list(CHANGE_ENVELOPE.fields)
+    elif images == "raw":
+        fields = _HEADER + _RAW_IMAGES
+    elif images is None:
+        fields = list(_HEADER)
+    else:
+        raise ValueError(f"images must be 'typed', 'raw' or None, not {images!r}")
+    inner = T.StructType(fields)
+    return T.StructType(fields + [T.StructField("payload", inner, True)])
 
 
 def change_topics(messages: DataFrame, topic_prefix: str = "covid.public.") -> DataFrame:
@@ -40,13 +50,6 @@ def change_topics(messages: DataFrame, topic_prefix: str = "covid.public.") -> D
     return messages.where(F.col("topic").startswith(topic_prefix))
 
 
-def _unwrap(parsed: Column, raw: Column | None) -> tuple[Column, Column | None]:
-    wrapped = parsed["payload"].isNotNull()
-    unwrapped_raw = F.when(wrapped, raw["payload"]).otherwise(raw.dropFields("payload")) \
-        if raw is not None else None
-    return F.when(wrapped, parsed["payload"]).otherwise(parsed.dropFields("payload")), unwrapped_raw
-
-
 def typed_image(image: Column) -> Column:
     """A row image as an observation struct: the day number becomes a date."""
     fields = []
@@ -58,33 +61,33 @@ def typed_image(image: Column) -> Column:
     return F.when(image.isNotNull(), F.struct(*fields))
 
 
-def decode_changes(messages: DataFrame, keep_raw_images: bool = False) -> DataFrame:
-    """Typed change events, one per usable change message.
+def decode_changes(messages: DataFrame, images: str | None = "typed") -> DataFrame:
+    """Change events, one per usable change message.
 
-    Columns: ``topic``, ``partition``, ``offset``, ``schema``, ``table``, ``seq``, ``op``,
-    ``before`` and ``after`` (observation structs bound by field name, NULL when absent).
-    With ``keep_raw_images`` the JSON text of both images is kept as ``before_json`` and
-    ``after_json``, for questions about the field names themselves.
+    Columns: ``topic``, ``partition``, ``offset``, ``schema``, ``table``, ``seq`` and
+    ``op``, plus the row images: with ``images="typed"`` ``before`` and ``after`` as
+    observation structs bound by field name (NULL when absent); with ``images="raw"``
+    ``before_json`` and ``after_json``, the images' JSON text, for questions about their
+    field names; with ``images=None`` no images, and the parser skips them.
     """
-    text = decode_text("value")
-    cols = [F.col("topic"), F.col("partition"), F.col("offset"),
-            F.from_json(text, _WRAPPED).alias("__env")]
-    if keep_raw_images:
-        cols.append(F.from_json(text, _RAW_WRAPPED).alias("__raw"))
-    df = messages.select(*cols)
-    env, raw = _unwrap(F.col("__env"), F.col("__raw") if keep_raw_images else None)
-    raw_cols = [raw["before"].alias("before_json"), raw["after"].alias("after_json")] \
-        if keep_raw_images else []
-    out = df.select(
-        "topic", "partition", "offset",
-        env["source"]["schema"].alias("schema"),
-        env["source"]["table"].alias("table"),
-        env["source"]["lsn"].alias("seq"),
-        env["op"].alias("op"),
-        typed_image(env["before"]).alias("before"),
-        typed_image(env["after"]).alias("after"),
-        *raw_cols,
-    )
+    parsed = F.from_json(decode_text("value"), _envelope(images))
+    df = messages.select("topic", "partition", "offset", parsed.alias("__env"))
+    env = F.col("__env")
+    wrapped = env["payload"]["op"].isNotNull()
+
+    def pick(*path: str) -> Column:
+        inner, outer = env["payload"], env
+        for name in path:
+            inner, outer = inner[name], outer[name]
+        return F.when(wrapped, inner).otherwise(outer)
+
+    cols = [pick("source", "schema").alias("schema"), pick("source", "table").alias("table"),
+            pick("source", "lsn").alias("seq"), pick("op").alias("op")]
+    if images == "typed":
+        cols += [typed_image(pick("before")).alias("before"), typed_image(pick("after")).alias("after")]
+    elif images == "raw":
+        cols += [pick("before").alias("before_json"), pick("after").alias("after_json")]
+    out = df.select("topic", "partition", "offset", *cols)
     return out.where(F.col("op").isin(*CHANGE_OPS) & F.col("seq").isNotNull())
 
 
@@ -135,7 +138,7 @@ def schema_history(changes: DataFrame) -> DataFrame:
     """Each distinct set of row field names per table, where it first appears and how often.
 
     The names come from the after image, or the before image when after is NULL, sorted
-    by code point. ``changes`` must be decoded with ``keep_raw_images=True``.
+    by code point. ``changes`` must be decoded with ``images="raw"``.
     """
     image = F.coalesce(F.col("after_json"), F.col("before_json"))
     named = changes.select("table", "seq", F.array_sort(F.json_object_keys(image)).alias("fields"))

@@ -17,17 +17,17 @@ from vitalflow.streaming.runs import new_job_dir
 WATCHED_TABLE = "covid_data"
 
 
-def table_changes(spark: SparkSession, tables_dir: str, keep_raw_images: bool = False) -> DataFrame:
-    """Decoded change events of every captured table."""
+def table_changes(spark: SparkSession, tables_dir: str, images: str | None = "typed") -> DataFrame:
+    """Decoded change events of every captured table (see ``changes.decode_changes``)."""
     messages = C.change_topics(read_table(spark, tables_dir, "messages"))
-    return C.decode_changes(messages, keep_raw_images=keep_raw_images)
+    return C.decode_changes(messages, images=images)
 
 
 def route_changes_by_table(spark: SparkSession, tables_dir: str,
                            tables: Sequence[str] = (WATCHED_TABLE,),
                            prefix: str = "covid") -> DataFrame:
     """Changes of allow-listed tables, each with the topic it is routed to."""
-    return C.route_changes(table_changes(spark, tables_dir), tables, prefix)
+    return C.route_changes(table_changes(spark, tables_dir, images=None), tables, prefix)
 
 
 def current_state(spark: SparkSession, tables_dir: str, table: str = WATCHED_TABLE) -> DataFrame:
@@ -47,7 +47,7 @@ def apply_change_log(spark: SparkSession, tables_dir: str, table: str = WATCHED_
 
 def change_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct set of row fields per captured table and where it first appears."""
-    return C.schema_history(table_changes(spark, tables_dir, keep_raw_images=True))
+    return C.schema_history(table_changes(spark, tables_dir, images="raw"))
 
 
 def report_from_change_log(spark: SparkSession, tables_dir: str,

@@ -49,11 +49,15 @@ def parse_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_lines(read_table(spark, tables_dir, "landing_lines"))
 
 
-def _header_names(lines: DataFrame) -> DataFrame:
-    """One row per file: the names its header gives to cell positions."""
+def _header_positions(lines: DataFrame) -> DataFrame:
+    """One row per file: its header's width and, per observation column, the 1-based
+    position of the cell that header names for it (NULL when it names none)."""
     header = F.regexp_replace(C.strip_line_end("line"), f"^{C.BYTE_ORDER_MARK}", "")
-    return lines.where(F.col("line_no") == F.lit(1)).select(
+    names = lines.where(F.col("line_no") == F.lit(1)).select(
         "file_name", F.split(header, ",", -1).alias("names"))
+    positions = [F.nullif(F.array_position("names", F.lit(c)).cast("int"), F.lit(0)).alias(f"__pos_{c}")
+                 for c in OBSERVATION_COLUMNS]
+    return names.select("file_name", F.size("names").alias("__width"), *positions)
 
 
 def parse_lines_by_name(lines: DataFrame, max_cells: int | None = None) -> DataFrame:
@@ -62,8 +66,8 @@ def parse_lines_by_name(lines: DataFrame, max_cells: int | None = None) -> DataF
     ``max_cells`` bounds the positions read from a line; by default it is the longest
     header, found with one small aggregate.
     """
-    headers = _header_names(lines)
-    widest, n_files = headers.agg(F.max(F.size("names")), F.count(F.lit(1))).first()
+    headers = _header_positions(lines)
+    widest, n_files = headers.agg(F.max("__width"), F.count(F.lit(1))).first()
     if max_cells is None:
         max_cells = widest or len(OBSERVATION_COLUMNS)
     positions = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(max_cells)])
@@ -75,8 +79,7 @@ def parse_lines_by_name(lines: DataFrame, max_cells: int | None = None) -> DataF
     joined = cells.join(side, "file_name", "left")
     bound = []
     for f in OBSERVATION.fields:
-        pos = F.array_position(F.col("names"), F.lit(f.name))
-        cell = F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
+        cell = F.try_element_at(F.col("cells"), F.col(f"__pos_{f.name}"))
         bound.append(C.typed_cell(cell, f.dataType).alias(f.name))
     return joined.select("file_name", "line_no", *bound)
 
