@@ -98,14 +98,16 @@ def test_change_state_ignores_late_lower_seq_changes(spark):
         [_change("u", 15, "K", day, 2.0), _change("u", 3, "L", day, 3.0, wrapped=True),
          _change("r", 1, None, None, 9.0)],
     ]
-    state = ST.SnapshotStore(f"{job}/state", buckets=4)
-    report = ST.SnapshotStore(f"{job}/report", buckets=4)
+    state = ST.SnapshotStore(f"{job}/state", month_column="date")
+    report = ST.SnapshotStore(f"{job}/report", month_column="date")
     for i, b in enumerate(batches):
         store_records(_records(spark, "covid.public.covid_data", b, start=i * 10),
                       topics, "covid.public.covid_data", segment=f"seq-{i:012d}")
         U.change_log_to_state(spark, topics, state, job, report=report, max_per_trigger=1)
     rows = {(r.location, r.seq): r.total_cases for r in U.current_rows(spark, state).collect()}
     assert rows == {("L", 5): 5.0, (None, 1): 9.0}
+    month = dt.date(1970, 1, 1) + dt.timedelta(days=day)
+    assert set(ST.manifest(spark, state)[1]) == {month.year * 12 + month.month - 1, -1}
     assert {r.location for r in U.current_report(spark, report).collect()} == {"L"}
 
 

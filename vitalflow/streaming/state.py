@@ -1,6 +1,8 @@
 """Keyed state kept across micro-batches as versioned, bucketed Parquet snapshots.
 
-Rows are spread over a fixed number of buckets by a hash of their key. Version ``v`` of
+Rows are spread over buckets by their key: by a hash of the key, or, when the key holds
+a date whose recent values change most, by the month of that date, so that a batch of
+recent changes touches few buckets. Version ``v`` of
 the state is written to ``<root>/v=<v>/`` and holds only the buckets a micro-batch
 touched; a small manifest ``<root>/_manifests/<v>.json`` maps every bucket to the
 version that holds its current rows. The manifest is written last, so it is the commit
@@ -16,7 +18,7 @@ point of a version.
   not with the whole state.
 
 The manifest has one entry per bucket, so the driver only ever handles a bounded list of
-bucket numbers, never rows.
+bucket numbers (hash buckets, or months), never rows.
 """
 
 from __future__ import annotations
@@ -34,10 +36,25 @@ BUCKET = "__bucket"
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """A bucketed, versioned snapshot folder."""
+    """A bucketed, versioned snapshot folder.
+
+    ``buckets`` hash buckets by default; with ``month_column`` (a date column of the key)
+    one bucket per calendar month of that column, and bucket -1 for NULL dates.
+    ``writers_per_bucket`` spreads the rewrite of one bucket over that many tasks, so a
+    bucket that holds a large share of the state is not written by one task.
+    """
 
     root: str
     buckets: int = 64
+    month_column: str | None = None
+    writers_per_bucket: int = 8
+
+    def bucket_of(self, key: Sequence[str]) -> Column:
+        """The bucket of each row of this store."""
+        if self.month_column is not None:
+            d = F.col(self.month_column)
+            return F.coalesce(F.year(d) * F.lit(12) + F.month(d) - F.lit(1), F.lit(-1)).cast("int")
+        return bucket_of(key, self.buckets)
 
     def version_path(self, version: int) -> str:
         return f"{self.root.rstrip('/')}/v={version:012d}"
@@ -132,8 +149,10 @@ def commit(spark: SparkSession, store: SnapshotStore, version: int, rows: DataFr
 
     ``rows`` holds the complete new contents of every touched bucket.
     """
-    out = rows.withColumn(BUCKET, bucket_of(key, store.buckets))
-    out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(store.version_path(version))
+    out = rows.withColumn(BUCKET, store.bucket_of(key))
+    writer = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(store.writers_per_bucket))
+    out.repartition(F.col(BUCKET), writer).write.mode("overwrite").partitionBy(BUCKET) \
+        .parquet(store.version_path(version))
     _, where = manifest(spark, store, before=version)
     where.update({int(b): version for b in touched})
     _write_text(spark, f"{store.manifest_dir()}/{version:012d}.json",
@@ -149,7 +168,7 @@ def upsert(spark: SparkSession, store: SnapshotStore, version: int, updates: Dat
     the list of those buckets. The updates are computed once and kept for the merge.
     """
     cols = [f.name for f in schema.fields]
-    keyed = updates.select(*cols).withColumn(BUCKET, bucket_of(key, store.buckets)).persist()
+    keyed = updates.select(*cols).withColumn(BUCKET, store.bucket_of(key)).persist()
     try:
         touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
         base = read_state(spark, store, schema, before=version, buckets=touched)
