@@ -36,8 +36,9 @@ def test_file_topic_round_trip(spark):
     job = new_job_dir(spark, "test-topic")
     topics = FileTopics(f"{job}/topics")
     df = spark.createDataFrame([("a",), ("b",), (None,)], "value string").repartition(2)
+    write_topic_batch(df, topics, "t")
+    write_topic_batch(df, topics, "t")
     write_topic_batch(df, topics, "t", sequence=1)
-    write_topic_batch(df, topics, "t", sequence=2)
     got = read_topic(spark, topics, "t", stream=False)
     assert got.count() == 6
     assert got.select("partition", "offset").distinct().count() == 6
@@ -171,3 +172,29 @@ def test_range_predicates_take_every_row_once(lo, span, n, days):
         con.execute("INSERT INTO t VALUES (?)", [None if x is None else lo + dt.timedelta(days=x)])
     hits = [con.execute(f"SELECT COUNT(*) FROM t WHERE {p}").fetchall()[0][0] for p in preds]
     assert sum(hits) == len(days)
+
+
+def _event(eid, op, doc, t):
+    ev = {"_id": {"_data": eid}, "operationType": op, "clusterTime": {"$timestamp": {"t": t, "i": 1}},
+          "ns": {"db": "test", "coll": "source"}, "documentKey": {"_id": doc}}
+    if op in ("insert", "replace"):
+        ev["fullDocument"] = {"_id": doc, "v": t}
+    return json.dumps(ev)
+
+
+def test_collection_publisher_sends_each_event_once(spark):
+    for resend_within in (None, "1 day"):
+        job = new_job_dir(spark, "test-publish")
+        topics, out = FileTopics(f"{job}/in"), FileTopics(f"{job}/out")
+        current = spark.createDataFrame([("d1", '{"_id": "d1", "v": 0}')], "doc_id string, body string")
+        first = [_event("e1", "insert", "d1", 100), _event("e2", "update", "d1", 200), "not json"]
+        again = [_event("e2", "update", "d1", 200), _event("e3", "delete", "d2", 300)]
+        store_records(_records(spark, "test.source", first), topics, "test.source", segment="seq-000000000000")
+        U.collection_to_topic(spark, topics, out, current, job, resend_within=resend_within)
+        store_records(_records(spark, "test.source", again, start=10), topics, "test.source",
+                      segment="seq-000000000001")
+        U.collection_to_topic(spark, topics, out, current, job, resend_within=resend_within)
+        got = {r.event_id: r for r in U.published_events(spark, out).collect()}
+        assert sorted(got) == ["e1", "e2", "e3"]
+        assert json.loads(got["e2"].full_document) == {"_id": "d1", "v": 0}
+        assert got["e3"].full_document is None

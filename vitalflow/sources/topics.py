@@ -13,12 +13,13 @@ these records, so the two stores are interchangeable:
 
 File-backed offsets are unique per (topic, partition) and grow with the publishing
 sequence: ``partition`` is the Spark partition that wrote the row and ``offset`` is the
-sequence number shifted left by 33 bits plus the row's position in that partition.
+sequence number shifted left by 33 bits plus the row's position in that partition. A
+file topic has one writer: a stream numbers its segments by batch id, a batch publish
+takes the next free number.
 """
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitalflow.schemas import TOPIC_COLUMNS, TOPIC_RECORD
 
 _ROW_BITS = 33
-_SEQUENCE_EPOCH_S = 1_577_836_800  # 2020-01-01T00:00:00Z
 
 
 @dataclass(frozen=True)
@@ -118,18 +118,30 @@ def _segment_path(topics: FileTopics, topic: str, sequence: int) -> str:
     return f"{topics.path(topic)}/seq-{sequence:012d}"
 
 
+def next_sequence(spark: SparkSession, topics: FileTopics, topic: str) -> int:
+    """One more than the highest segment number of a file topic (0 for a new topic)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(topics.path(topic))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    numbers = [int(n[4:]) for n in (st.getPath().getName() for st in fs.listStatus(path))
+               if n.startswith("seq-") and n[4:].isdigit()]
+    return max(numbers, default=-1) + 1
+
+
 def write_topic_batch(df: DataFrame, topics: Topics, topic: str,
                       sequence: int | None = None) -> None:
     """Publish a bounded frame of ``value`` (and optional ``key``) rows to ``topic``.
 
-    For file topics ``sequence`` names the segment; by default it is the number of
-    seconds since 2020, so later publishes get larger offsets.
+    For file topics ``sequence`` names the segment; by default it is the next free
+    segment number, so later publishes get larger offsets and never replace earlier ones.
     """
     if isinstance(topics, KafkaTopics):
         cols = [c for c in ("key", "value") if c in df.columns]
         topics.with_options(df.select(*cols).write.format("kafka")).option("topic", topic).save()
         return
-    seq = int(time.time()) - _SEQUENCE_EPOCH_S if sequence is None else sequence
+    seq = next_sequence(df.sparkSession, topics, topic) if sequence is None else sequence
     to_records(df, topic, seq).write.mode("overwrite").parquet(_segment_path(topics, topic, seq))
 
 
