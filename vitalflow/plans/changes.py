@@ -61,3 +61,24 @@ def capture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     old = read_table(spark, tables_dir, "covid_data_prev")
     new = read_table(spark, tables_dir, "covid_data")
     return C.capture_changes(old, new)
+
+
+ROUTE_CHANGES_SQL = """
+WITH messages_text AS (
+  SELECT decode(value) AS v FROM messages
+  WHERE starts_with(topic, 'covid.public.') AND value IS NOT NULL
+), envelopes AS (
+  SELECT CASE WHEN json_extract(v::JSON, '$.payload.op') IS NOT NULL
+              THEN json_extract(v::JSON, '$.payload') ELSE v::JSON END AS e
+  FROM messages_text WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT'
+)
+SELECT DISTINCT
+       'covid.' || json_extract_string(e, '$.source.schema') || '.' || json_extract_string(e, '$.source.table') AS topic,
+       json_extract_string(e, '$.source.table') AS "table",
+       CAST(json_extract(e, '$.source.lsn') AS BIGINT) AS seq,
+       json_extract_string(e, '$.op') AS op
+FROM envelopes
+WHERE json_extract_string(e, '$.source.table') = 'covid_data'
+  AND json_extract_string(e, '$.op') IN ('r', 'c', 'u', 'd')
+  AND json_extract(e, '$.source.lsn') IS NOT NULL
+"""

@@ -125,3 +125,10 @@ def export_table_parallel(spark: SparkSession, tables_dir: str, predicate: str |
 EXPORT_TABLE_SQL = """
 SELECT * FROM covid_data
 """
+
+
+INSPECT_TOPIC_TEXT_SQL = """
+SELECT "partition", "offset", decode(key) AS key, decode(value) AS value
+FROM messages
+WHERE topic = 'covid'
+"""
