@@ -13,6 +13,8 @@ CASES = [
     (changes.route_changes_by_table, changes.ROUTE_CHANGES_SQL),
     (observations.inspect_topic_text, observations.INSPECT_TOPIC_TEXT_SQL),
     (observations.export_table_parallel, observations.EXPORT_TABLE_SQL),
+    (changes.apply_change_log, changes.APPLY_CHANGE_LOG_SQL),
+    (changes.report_from_change_log, changes.REPORT_FROM_CHANGE_LOG_SQL),
 ]
 
 

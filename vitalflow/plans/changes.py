@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from vitalflow.operators import changes as C
 from vitalflow.operators import report as R
+from vitalflow.plans.observations import RATE_REPORT_SQL
+from vitalflow.schemas import OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
 from vitalflow.sources.table_store import write_folder
 from vitalflow.sources.tables import read_table
 from vitalflow.streaming.runs import new_job_dir
@@ -82,3 +84,48 @@ WHERE json_extract_string(e, '$.source.table') = 'covid_data'
   AND json_extract_string(e, '$.op') IN ('r', 'c', 'u', 'd')
   AND json_extract(e, '$.source.lsn') IS NOT NULL
 """
+
+
+def _image_column_sql(name: str) -> str:
+    """DuckDB expression for one observation column of the JSON after image ``img``."""
+    if name == "date":
+        return "DATE '1970-01-01' + CAST(json_extract(img, '$.date') AS INTEGER) AS date"
+    if name in OBSERVATION_TEXT_COLUMNS:
+        return f"json_extract_string(img, '$.{name}') AS {name}"
+    return f"TRY_CAST(json_extract_string(img, '$.{name}') AS DOUBLE) AS {name}"
+
+
+# The current state: per (location, date) the greatest-lsn change of covid_data wins,
+# deletes remove the key; the 56 columns are read from the winning after image.
+APPLY_CHANGE_LOG_SQL = f"""
+WITH messages_text AS (
+  SELECT decode(value) AS v FROM messages
+  WHERE starts_with(topic, 'covid.public.') AND value IS NOT NULL
+), envelopes AS (
+  SELECT CASE WHEN json_extract(v::JSON, '$.payload.op') IS NOT NULL
+              THEN json_extract(v::JSON, '$.payload') ELSE v::JSON END AS e
+  FROM messages_text WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT'
+), changes AS (
+  SELECT CAST(json_extract(e, '$.source.lsn') AS BIGINT) AS seq,
+         json_extract_string(e, '$.op') AS op,
+         json_extract(e, '$.after') AS img,
+         CASE WHEN json_extract_string(e, '$.op') = 'd' THEN json_extract(e, '$.before')
+              ELSE json_extract(e, '$.after') END AS key_image
+  FROM envelopes
+  WHERE json_extract_string(e, '$.source.table') = 'covid_data'
+    AND json_extract_string(e, '$.op') IN ('r', 'c', 'u', 'd')
+    AND json_extract(e, '$.source.lsn') IS NOT NULL
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY json_extract_string(key_image, '$.location'),
+                   CAST(json_extract(key_image, '$.date') AS INTEGER)
+      ORDER BY seq DESC) AS rn
+  FROM changes
+)
+SELECT {", ".join(_image_column_sql(c) for c in OBSERVATION_COLUMNS)}, seq
+FROM ranked
+WHERE rn = 1 AND op <> 'd'
+"""
+
+REPORT_FROM_CHANGE_LOG_SQL = RATE_REPORT_SQL.replace(
+    "FROM covid_data", f"FROM ({APPLY_CHANGE_LOG_SQL}) AS current_state")
