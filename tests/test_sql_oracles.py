@@ -14,6 +14,9 @@ CASES = [
     (observations.inspect_topic_text, observations.INSPECT_TOPIC_TEXT_SQL),
     (observations.export_table_parallel, observations.EXPORT_TABLE_SQL),
     (changes.apply_change_log, changes.APPLY_CHANGE_LOG_SQL),
+    (documents.assign_document_ids, documents.ASSIGN_DOCUMENT_IDS_SQL),
+    (documents.sink_topics_to_collections, documents.SINK_TOPICS_TO_COLLECTIONS_SQL),
+    (documents.replace_documents_by_id, documents.REPLACE_DOCUMENTS_SQL),
     (changes.report_from_change_log, changes.REPORT_FROM_CHANGE_LOG_SQL),
 ]
 
