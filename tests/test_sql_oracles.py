@@ -13,6 +13,7 @@ CASES = [
     (changes.route_changes_by_table, changes.ROUTE_CHANGES_SQL),
     (observations.inspect_topic_text, observations.INSPECT_TOPIC_TEXT_SQL),
     (observations.export_table_parallel, observations.EXPORT_TABLE_SQL),
+    (observations.decode_topic_observations, observations.DECODE_TOPIC_OBSERVATIONS_SQL),
     (changes.apply_change_log, changes.APPLY_CHANGE_LOG_SQL),
     (documents.assign_document_ids, documents.ASSIGN_DOCUMENT_IDS_SQL),
     (documents.sink_topics_to_collections, documents.SINK_TOPICS_TO_COLLECTIONS_SQL),
@@ -26,3 +27,14 @@ CASES = [
 def test_query_matches_sql(spark, request, folder, query, sql):
     tables = request.getfixturevalue(folder)
     assert_same_rows(query(spark, tables).collect(), duckdb_rows(sql, tables))
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_report_of_topic_matches_sql(spark, request, folder):
+    from vitalflow.operators.report import rate_report
+
+    tables = request.getfixturevalue(folder)
+    decoded = observations.decode_topic_observations(spark, tables).drop("partition", "offset")
+    assert_same_rows(rate_report(decoded).collect(), duckdb_rows(observations.REPORT_OF_TOPIC_SQL, tables))
+    later = rate_report(decoded, "2024-01-01")
+    assert_same_rows(later.collect(), duckdb_rows(observations.REPORT_OF_TOPIC_SINCE_2024_SQL, tables))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalflow.functions import json_codec as J
 from vitalflow.operators import report as R
-from vitalflow.schemas import OBSERVATION_COLUMNS
+from vitalflow.schemas import OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
 from vitalflow.sources.tables import read_table
 
 OBSERVATION_TOPIC = "covid"
@@ -132,3 +132,43 @@ SELECT "partition", "offset", decode(key) AS key, decode(value) AS value
 FROM messages
 WHERE topic = 'covid'
 """
+
+
+def _decoded_column_sql(name: str) -> str:
+    """DuckDB expression for one observation column of the JSON object ``j``: strings as
+    they are, numbers only from JSON numbers or NaN/Infinity strings, dates only from
+    yyyy-mm-dd strings."""
+    path = f"'$.{name}'"
+    if name in OBSERVATION_TEXT_COLUMNS:
+        return f"json_extract_string(j, {path}) AS {name}"
+    if name == "date":
+        return (f"CASE WHEN json_type(j, {path}) = 'VARCHAR' AND "
+                f"regexp_full_match(json_extract_string(j, {path}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST(json_extract_string(j, {path}) AS DATE) END AS {name}")
+    return (f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(j, {path}) AS DOUBLE) "
+            f"WHEN json_type(j, {path}) = 'VARCHAR' AND json_extract_string(j, {path}) IN "
+            f"('NaN', 'Infinity', '-Infinity') THEN CAST(json_extract_string(j, {path}) AS DOUBLE) "
+            f"END AS {name}")
+
+
+# Every message of topic covid decoded by field name; a value that is not one JSON object
+# gives NULL in every column.
+DECODE_TOPIC_OBSERVATIONS_SQL = f"""
+SELECT "partition", "offset", {", ".join(_decoded_column_sql(c) for c in OBSERVATION_COLUMNS)}
+FROM (
+  SELECT "partition", "offset",
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+                   AND json_type(decode(value)::JSON) = 'OBJECT'
+              THEN decode(value)::JSON END AS j
+  FROM messages WHERE topic = 'covid'
+) m
+"""
+
+# The rate report over the decoded messages of topic covid.
+REPORT_OF_TOPIC_SQL = RATE_REPORT_SQL.replace(
+    "FROM covid_data", f"FROM ({DECODE_TOPIC_OBSERVATIONS_SQL}) AS decoded")
+
+# The report rows an incremental republish since 2024-01-01 publishes.
+REPORT_OF_TOPIC_SINCE_2024_SQL = REPORT_OF_TOPIC_SQL.replace(
+    "WHERE date >= DATE '2020-03-01'", "WHERE date >= DATE '2024-01-01'")
