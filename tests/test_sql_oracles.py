@@ -15,6 +15,8 @@ CASES = [
     (observations.export_table_parallel, observations.EXPORT_TABLE_SQL),
     (observations.decode_topic_observations, observations.DECODE_TOPIC_OBSERVATIONS_SQL),
     (changes.apply_change_log, changes.APPLY_CHANGE_LOG_SQL),
+    (changes.change_schema_history, changes.CHANGE_SCHEMA_HISTORY_SQL),
+    (observations.quarantine_bad_messages, observations.QUARANTINE_BAD_MESSAGES_SQL),
     (documents.assign_document_ids, documents.ASSIGN_DOCUMENT_IDS_SQL),
     (documents.sink_topics_to_collections, documents.SINK_TOPICS_TO_COLLECTIONS_SQL),
     (documents.replace_documents_by_id, documents.REPLACE_DOCUMENTS_SQL),

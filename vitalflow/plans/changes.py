@@ -129,3 +129,30 @@ WHERE rn = 1 AND op <> 'd'
 
 REPORT_FROM_CHANGE_LOG_SQL = RATE_REPORT_SQL.replace(
     "FROM covid_data", f"FROM ({APPLY_CHANGE_LOG_SQL}) AS current_state")
+
+
+# Each distinct sorted set of row-image field names per table, with the smallest lsn
+# that has it and how many distinct lsns have it.
+CHANGE_SCHEMA_HISTORY_SQL = """
+WITH messages_text AS (
+  SELECT decode(value) AS v FROM messages
+  WHERE starts_with(topic, 'covid.public.') AND value IS NOT NULL
+), envelopes AS (
+  SELECT CASE WHEN json_extract(v::JSON, '$.payload.op') IS NOT NULL
+              THEN json_extract(v::JSON, '$.payload') ELSE v::JSON END AS e
+  FROM messages_text WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT'
+), changes AS (
+  SELECT json_extract_string(e, '$.source.table') AS "table",
+         CAST(json_extract(e, '$.source.lsn') AS BIGINT) AS seq,
+         COALESCE(CASE WHEN json_type(e, '$.after') = 'OBJECT' THEN json_extract(e, '$.after') END,
+                  CASE WHEN json_type(e, '$.before') = 'OBJECT' THEN json_extract(e, '$.before') END) AS image
+  FROM envelopes
+  WHERE json_extract_string(e, '$.op') IN ('r', 'c', 'u', 'd')
+    AND json_extract(e, '$.source.lsn') IS NOT NULL
+)
+SELECT "table", list_sort(json_keys(image)) AS fields, MIN(seq) AS first_seq,
+       COUNT(DISTINCT seq) AS changes
+FROM changes
+WHERE image IS NOT NULL
+GROUP BY 1, 2
+"""

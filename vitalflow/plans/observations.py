@@ -172,3 +172,38 @@ REPORT_OF_TOPIC_SQL = RATE_REPORT_SQL.replace(
 # The report rows an incremental republish since 2024-01-01 publishes.
 REPORT_OF_TOPIC_SINCE_2024_SQL = REPORT_OF_TOPIC_SQL.replace(
     "WHERE date >= DATE '2020-03-01'", "WHERE date >= DATE '2024-01-01'")
+
+
+def _field_bad_sql(name: str) -> str:
+    """DuckDB condition: the field of ``j`` is present, not null, and of a wrong JSON type."""
+    path = f"'$.{name}'"
+    kind = f"json_type(j, {path})"
+    if name in OBSERVATION_TEXT_COLUMNS:
+        return f"({kind} NOT IN ('VARCHAR', 'NULL'))"
+    if name == "date":
+        return (f"({kind} <> 'NULL' AND NOT ({kind} = 'VARCHAR' AND "
+                f"regexp_full_match(json_extract_string(j, {path}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND "
+                f"TRY_CAST(json_extract_string(j, {path}) AS DATE) IS NOT NULL))")
+    return (f"({kind} NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'NULL') AND NOT ({kind} = 'VARCHAR' "
+            f"AND json_extract_string(j, {path}) IN ('NaN', 'Infinity', '-Infinity')))")
+
+
+# Messages of topic covid that cannot be used as an observation, with the reason.
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+SELECT "partition", "offset", value, reason FROM (
+  SELECT "partition", "offset", value,
+         CASE WHEN j IS NULL THEN 'not_object'
+              WHEN {" OR ".join(f"COALESCE({_field_bad_sql(c)}, FALSE)" for c in OBSERVATION_COLUMNS)}
+                THEN 'bad_field'
+              WHEN json_extract_string(j, '$.date') IS NULL THEN 'no_date'
+         END AS reason
+  FROM (
+    SELECT "partition", "offset", decode(value) AS value,
+           CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+                     AND json_type(decode(value)::JSON) = 'OBJECT'
+                THEN decode(value)::JSON END AS j
+    FROM messages WHERE topic = 'covid'
+  ) m
+) r
+WHERE reason IS NOT NULL
+"""
