@@ -4,24 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from tests import landing_reference as ref
+from tests import landing_rules as rules
 from tests.oracle import assert_same_rows
 from vitalflow.plans import landing as L
 from vitalflow.schemas import OBSERVATION_COLUMNS
 
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-def test_positional_parse_matches_reference(spark, request, folder):
+def test_positional_parse_matches_rules(spark, request, folder):
     tables = request.getfixturevalue(folder)
     got = L.parse_landing_csv(spark, tables)
     assert got.columns == ["file_name", "line_no", *OBSERVATION_COLUMNS]
-    assert_same_rows(got.collect(), ref.parse_by_position(tables))
+    assert_same_rows(got.collect(), rules.parse_by_position(tables))
 
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-def test_bad_lines_match_reference(spark, request, folder):
+def test_bad_lines_match_rules(spark, request, folder):
     tables = request.getfixturevalue(folder)
-    assert_same_rows(L.quarantine_bad_csv_rows(spark, tables).collect(), ref.bad_lines(tables))
+    assert_same_rows(L.quarantine_bad_csv_rows(spark, tables).collect(), rules.bad_lines(tables))
 
 
 def test_header_binding_follows_header(spark):
