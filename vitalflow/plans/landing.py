@@ -23,9 +23,9 @@ from vitalflow.sources.table_store import write_folder
 from vitalflow.sources.tables import read_table
 from vitalflow.streaming.runs import new_job_dir
 
-# Header tables up to this many files (a few megabytes: one row of 56 positions per
-# file) are broadcast to the data lines; beyond it the
-# join shuffles both sides and adaptive execution splits skewed files.
+# Header tables up to this many files (a few megabytes: one row of 56 positions per file)
+# are broadcast to the data lines; beyond it the join shuffles both sides and adaptive
+# execution splits the partitions of very large files.
 HEADER_BROADCAST_MAX_FILES = 20_000
 
 
