@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from vitalflow.functions import json_codec as J
 from vitalflow.operators import report as R
 from vitalflow.schemas import OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
-from vitalflow.sources.tables import read_table
+from vitalflow.sources.table_store import FileTable
+from vitalflow.sources.table_store import read_table as read_store
+from vitalflow.sources.tables import read_table, table_path
 
 OBSERVATION_TOPIC = "covid"
 
@@ -114,9 +116,6 @@ def export_table_parallel(spark: SparkSession, tables_dir: str, predicate: str |
     The folder's Parquet table is read by file splits. The same call on a JDBC table
     splits the read into ``num_partitions`` date ranges (see ``table_store.read_table``).
     """
-    from vitalflow.sources.table_store import FileTable, read_table as read_store
-    from vitalflow.sources.tables import table_path
-
     table = FileTable(table_path(tables_dir, "covid_data"))
     return read_store(spark, table, predicate=predicate, split_column="date",
                       num_partitions=num_partitions).select(*OBSERVATION_COLUMNS)
