@@ -198,3 +198,18 @@ def test_collection_publisher_sends_each_event_once(spark):
         assert sorted(got) == ["e1", "e2", "e3"]
         assert json.loads(got["e2"].full_document) == {"_id": "d1", "v": 0}
         assert got["e3"].full_document is None
+
+
+def test_emptied_bucket_hides_older_versions(spark):
+    job = new_job_dir(spark, "test-empty-bucket")
+    store = ST.SnapshotStore(f"{job}/s", buckets=2)
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    buckets = sorted({r[0] for r in rows.select(store.bucket_of(["k"])).collect()})
+    ST.commit(spark, store, 1, rows, ["k"], buckets)
+    assert ST.read_state(spark, store, rows.schema).count() == 3
+    kept = rows.where(store.bucket_of(["k"]) != F.lit(buckets[0]))
+    ST.commit(spark, store, 2, kept, ["k"], [buckets[0]])
+    assert sorted(r.k for r in ST.read_state(spark, store, rows.schema).collect()) == \
+        sorted(r.k for r in kept.collect())
+    assert ST.manifest(spark, store)[1][buckets[0]] is None
+    assert ST.read_state(spark, store, rows.schema, before=2).count() == 3

@@ -77,9 +77,14 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
+def _written_buckets(spark: SparkSession, store: SnapshotStore, version: int) -> set[int]:
+    """Buckets that hold rows in one version folder, from a single listing."""
+    p, fs = _fs(spark, store.version_path(version))
+    if not fs.exists(p):
+        return set()
+    prefix = f"{BUCKET}="
+    return {int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(p)
+            if st.getPath().getName().startswith(prefix)}
 
 
 def _manifest_versions(spark: SparkSession, store: SnapshotStore) -> list[int]:
@@ -119,14 +124,18 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
-def manifest(spark: SparkSession, store: SnapshotStore, before: int | None = None) -> tuple[int | None, dict[int, int]]:
-    """The latest committed manifest, optionally only among versions below ``before``."""
+def manifest(spark: SparkSession, store: SnapshotStore,
+             before: int | None = None) -> tuple[int | None, dict[int, int | None]]:
+    """The latest committed manifest, optionally only among versions below ``before``.
+
+    Maps each bucket to the version holding its rows, or to None when a version emptied it.
+    """
     versions = [v for v in _manifest_versions(spark, store) if before is None or v < before]
     if not versions:
         return None, {}
     v = versions[-1]
     data = json.loads(_read_text(spark, f"{store.manifest_dir()}/{v:012d}.json"))
-    return v, {int(b): int(at) for b, at in data["buckets"].items()}
+    return v, {int(b): (None if at is None else int(at)) for b, at in data["buckets"].items()}
 
 
 def read_state(spark: SparkSession, store: SnapshotStore, schema: T.StructType,
@@ -135,9 +144,7 @@ def read_state(spark: SparkSession, store: SnapshotStore, schema: T.StructType,
     some buckets."""
     _, where = manifest(spark, store, before)
     wanted = where if buckets is None else {b: where[b] for b in buckets if b in where}
-    # A bucket emptied by a version has no folder in it, and reads as empty.
-    paths = [path for b, at in sorted(wanted.items())
-             if _exists(spark, path := store.bucket_path(at, b))]
+    paths = [store.bucket_path(at, b) for b, at in sorted(wanted.items()) if at is not None]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -153,8 +160,10 @@ def commit(spark: SparkSession, store: SnapshotStore, version: int, rows: DataFr
     writer = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(store.writers_per_bucket))
     out.repartition(F.col(BUCKET), writer).write.mode("overwrite").partitionBy(BUCKET) \
         .parquet(store.version_path(version))
+    present = _written_buckets(spark, store, version)
     _, where = manifest(spark, store, before=version)
-    where.update({int(b): version for b in touched})
+    # A touched bucket left without rows is recorded as empty, so it hides older versions.
+    where.update({int(b): (version if int(b) in present else None) for b in touched})
     _write_text(spark, f"{store.manifest_dir()}/{version:012d}.json",
                 json.dumps({"version": version, "buckets": {str(b): v for b, v in sorted(where.items())}}))
 
