@@ -208,7 +208,7 @@ def test_emptied_bucket_hides_older_versions(spark):
     ST.commit(spark, store, 1, rows, ["k"], buckets)
     assert ST.read_state(spark, store, rows.schema).count() == 3
     kept = rows.where(store.bucket_of(["k"]) != F.lit(buckets[0]))
-    ST.commit(spark, store, 2, kept, ["k"], [buckets[0]])
+    ST.commit(spark, store, 2, rows.where(F.lit(False)), ["k"], [buckets[0]])
     assert sorted(r.k for r in ST.read_state(spark, store, rows.schema).collect()) == \
         sorted(r.k for r in kept.collect())
     assert ST.manifest(spark, store)[1][buckets[0]] is None
