@@ -72,11 +72,13 @@ def report_stream(spark: SparkSession, topics: Topics, max_per_trigger: int | No
                   cutoff: dt.date | str = R.REPORT_CUTOFF) -> DataFrame:
     """The rate report over topic ``covid`` read as a stream from the earliest offset.
 
-    Only the 13 columns the report reads are decoded.
+    Key and value bytes are read as UTF-8 text; the key is not used. Only the 13 columns
+    the report reads are decoded from the value.
     """
     messages = read_topic(spark, topics, OBSERVATION_TOPIC, stream=True,
                           max_per_trigger=max_per_trigger)
-    observations = J.decode_observations(messages, "value", schema=REPORT_INPUT)
+    text = messages.select(J.decode_text("key").alias("key"), J.decode_text("value").alias("value"))
+    observations = J.decode_observations(text, "value", schema=REPORT_INPUT)
     return R.rate_report(observations, cutoff)
 
 
