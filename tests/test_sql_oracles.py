@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows
-from vitalflow.plans import changes, documents, observations
+from vitalflow.plans import changes, documents, landing, observations
 
 CASES = [
     (documents.route_docs_to_collections, documents.ROUTE_DOCS_SQL),
@@ -13,6 +13,9 @@ CASES = [
     (changes.route_changes_by_table, changes.ROUTE_CHANGES_SQL),
     (observations.inspect_topic_text, observations.INSPECT_TOPIC_TEXT_SQL),
     (observations.export_table_parallel, observations.EXPORT_TABLE_SQL),
+    (landing.parse_landing_csv, landing.PARSE_LANDING_CSV_SQL),
+    (landing.quarantine_bad_csv_rows, landing.QUARANTINE_BAD_CSV_ROWS_SQL),
+    (landing.rate_report_from_csv, landing.RATE_REPORT_FROM_CSV_SQL),
     (observations.decode_topic_observations, observations.DECODE_TOPIC_OBSERVATIONS_SQL),
     (changes.apply_change_log, changes.APPLY_CHANGE_LOG_SQL),
     (changes.change_schema_history, changes.CHANGE_SCHEMA_HISTORY_SQL),

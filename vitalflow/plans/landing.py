@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from vitalflow.functions import csv_cells as C
 from vitalflow.functions.evaluation import once
 from vitalflow.operators import report as R
-from vitalflow.schemas import OBSERVATION, OBSERVATION_COLUMNS
+from vitalflow.plans.observations import RATE_REPORT_SQL
+from vitalflow.schemas import OBSERVATION, OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
 from vitalflow.sources.table_store import write_folder
 from vitalflow.sources.tables import read_table
 from vitalflow.streaming.runs import new_job_dir
@@ -132,3 +133,64 @@ def rate_report_from_csv(spark: SparkSession, tables_dir: str,
                          cutoff: dt.date | str = R.REPORT_CUTOFF) -> DataFrame:
     """The rate report computed straight from the landing lines."""
     return R.rate_report(parse_landing_csv(spark, tables_dir), cutoff)
+
+
+# DuckDB statements of the landing rules. Each data line gets a leading comma, so every
+# cell match starts at a comma; a quoted cell loses its quotes and its doubled quotes.
+_CELL_SQL = ("CASE WHEN starts_with(@c, '\"') THEN replace(CASE WHEN length(@c) > 1 AND ends_with(@c, '\"') "
+             "THEN substr(@c, 2, length(@c) - 2) ELSE substr(@c, 2) END, '\"\"', '\"') ELSE @c END")
+_DATA_CELLS_SQL = f"""
+  SELECT file_name, line_no, line,
+         list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"?|[^,]*)'),
+                        lambda m: {_CELL_SQL.replace("@c", "substr(m, 2)")}) AS cells
+  FROM (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text
+        FROM landing_lines WHERE line_no > 1) l
+  WHERE text <> ''
+"""
+_NUMBER_SQL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _typed_cell_sql(i: int, name: str) -> str:
+    cell = f"NULLIF(cells[{i}], '')"
+    if name in OBSERVATION_TEXT_COLUMNS:
+        return f"{cell} AS {name}"
+    if name == "date":
+        return (f"CASE WHEN regexp_full_match({cell}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST({cell} AS DATE) END AS {name}")
+    t = f"trim({cell}, ' ')"
+    return (f"CASE WHEN regexp_full_match({t}, {_NUMBER_SQL}) OR {t} = 'NaN' "
+            f"THEN CAST({t} AS DOUBLE) END AS {name}")
+
+
+def _cell_bad_sql(i: int, name: str) -> str:
+    cell = f"NULLIF(cells[{i}], '')"
+    if name in OBSERVATION_TEXT_COLUMNS:
+        return "FALSE"
+    typed = _typed_cell_sql(i, name).rsplit(" AS ", 1)[0]
+    return f"({cell} IS NOT NULL AND ({typed}) IS NULL)"
+
+
+PARSE_LANDING_CSV_SQL = f"""
+SELECT file_name, line_no,
+       {", ".join(_typed_cell_sql(i + 1, c) for i, c in enumerate(OBSERVATION_COLUMNS))}
+FROM ({_DATA_CELLS_SQL}) d
+"""
+
+QUARANTINE_BAD_CSV_ROWS_SQL = f"""
+SELECT file_name, line_no, line, reason FROM (
+  SELECT file_name, line_no, line,
+         CASE WHEN len(cells) <> {len(OBSERVATION_COLUMNS)} THEN 'cell_count'
+              WHEN {" OR ".join(_cell_bad_sql(i + 1, c) for i, c in enumerate(OBSERVATION_COLUMNS))}
+                THEN 'bad_value' END AS reason
+  FROM ({_DATA_CELLS_SQL}) d
+) r
+WHERE reason IS NOT NULL
+"""
+
+RATE_REPORT_FROM_CSV_SQL = RATE_REPORT_SQL.replace(
+    "FROM covid_data", f"FROM ({PARSE_LANDING_CSV_SQL}) AS parsed")
+
+# What the ingest publishes: every data line's 56 columns.
+INGESTED_OBSERVATIONS_SQL = f"""
+SELECT {", ".join(OBSERVATION_COLUMNS)} FROM ({PARSE_LANDING_CSV_SQL}) p
+"""
