@@ -14,6 +14,7 @@ CASES = [
     (observations.inspect_topic_text, observations.INSPECT_TOPIC_TEXT_SQL),
     (observations.export_table_parallel, observations.EXPORT_TABLE_SQL),
     (landing.parse_landing_csv, landing.PARSE_LANDING_CSV_SQL),
+    (landing.parse_landing_csv_by_name, landing.PARSE_LANDING_CSV_BY_NAME_SQL),
     (landing.quarantine_bad_csv_rows, landing.QUARANTINE_BAD_CSV_ROWS_SQL),
     (landing.rate_report_from_csv, landing.RATE_REPORT_FROM_CSV_SQL),
     (observations.decode_topic_observations, observations.DECODE_TOPIC_OBSERVATIONS_SQL),

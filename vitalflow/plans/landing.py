@@ -194,3 +194,19 @@ RATE_REPORT_FROM_CSV_SQL = RATE_REPORT_SQL.replace(
 INGESTED_OBSERVATIONS_SQL = f"""
 SELECT {", ".join(OBSERVATION_COLUMNS)} FROM ({PARSE_LANDING_CSV_SQL}) p
 """
+
+
+def _named_cell_sql(name: str) -> str:
+    """A column of the header-bound parse: the cell at the position the header names."""
+    return _typed_cell_sql(0, name).replace("cells[0]", f"cells[list_position(names, '{name}')]")
+
+
+PARSE_LANDING_CSV_BY_NAME_SQL = f"""
+WITH headers AS (
+  SELECT file_name,
+         string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', ''), ',') AS names
+  FROM landing_lines WHERE line_no = 1
+)
+SELECT d.file_name, d.line_no, {", ".join(_named_cell_sql(c) for c in OBSERVATION_COLUMNS)}
+FROM ({_DATA_CELLS_SQL}) d LEFT JOIN headers h ON d.file_name = h.file_name
+"""
