@@ -3,10 +3,10 @@
 Appending a micro-batch is idempotent by batch id, so a batch that is delivered again
 after a failure adds nothing:
 
-* ``FileTable`` writes each batch to its own folder ``<path>/<query>-<batch id>``, in
-  overwrite mode. Spark's output committer makes the folder's files visible together
-  on job commit, so the folder is the record of the batch id; a replayed or half-written
-  batch is replaced whole. Readers list all batch folders.
+* ``FileTable`` writes each batch to its own folder ``<path>/<query>-<batch id>``. The
+  rows are written to a hidden staging folder first and moved into place in one rename,
+  so the folder is the record of the batch id: readers never see a half-written batch,
+  and a batch whose folder exists already is not written again. Nothing is deleted.
 * ``JdbcTable`` writes the batch, in parallel, to a staging table, then in one database
   transaction moves its rows into the target and records the (query, batch id) pair in a
   ledger table. A batch whose pair is already recorded is skipped. The rows never pass
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,38 @@ def batch_folder(table: FileTable, query: str, batch_id: int) -> str:
     return f"{table.path.rstrip('/')}/{_safe(query)}-{batch_id:012d}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> bool:
+    """Write ``df`` as the Parquet folder ``path`` unless that folder exists already.
+
+    The rows go to a hidden ``_staging`` folder beside ``path`` and are moved into place
+    by one rename, so readers (which skip folders starting with ``_``) never see a
+    partial folder, and a second write of the same path adds nothing. Returns whether
+    this call wrote the folder.
+    """
+    spark = df.sparkSession
+    target, fs = _fs(spark, path)
+    if fs.exists(target):
+        return False
+    staging = f"{target.getParent().toString()}/_staging/{target.getName()}-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(staging)
+    fs.mkdirs(target.getParent())
+    moved_from, _ = _fs(spark, staging)
+    return bool(fs.rename(moved_from, target))
+
+
 def append_batch(df: DataFrame, table: Table, query: str, batch_id: int) -> None:
     """Append one micro-batch so that delivering it again adds nothing."""
     if isinstance(table, FileTable):
-        df.write.mode("overwrite").parquet(batch_folder(table, query, batch_id))
+        write_once(df, batch_folder(table, query, batch_id))
         return
     _jdbc_append_batch(df, table, query, batch_id)
 
@@ -123,9 +152,8 @@ def _jdbc_append_batch(df: DataFrame, table: JdbcTable, query: str, batch_id: in
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
 
 def _literal(value) -> str:
@@ -190,9 +218,9 @@ def read_table(spark: SparkSession, table: Table, schema: T.StructType | None =
 
 
 def write_folder(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a frame as a Parquet folder, replacing it; with ``partition_by`` one
-    sub-folder per value (``<column>=<value>``)."""
-    writer = df.write.mode("overwrite")
+    """Write a frame as a new Parquet folder (an existing one is an error); with
+    ``partition_by`` one sub-folder per value (``<column>=<value>``)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

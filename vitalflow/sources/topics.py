@@ -8,8 +8,8 @@ these records, so the two stores are interchangeable:
   ``spark-sql-kafka-0-10`` package on the classpath.
 * ``FileTopics`` keeps each topic as a folder ``<root>/<topic>/`` of Parquet segments.
   A stream reads new segment files as they appear; ``max_per_trigger`` caps the files
-  per micro-batch. Publishing a micro-batch writes one segment named after its batch id
-  and replaces it when the batch is replayed, so a replay adds no second copy.
+  per micro-batch. Publishing a micro-batch writes one segment named after its batch id,
+  moved into place whole; a replayed batch finds its segment there and adds nothing.
 
 File-backed offsets are unique per (topic, partition) and grow with the publishing
 sequence: ``partition`` is the Spark partition that wrote the row and ``offset`` is the
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalflow.schemas import TOPIC_COLUMNS, TOPIC_RECORD
+from vitalflow.sources.table_store import write_once
 
 _ROW_BITS = 33
 
@@ -142,7 +143,7 @@ def write_topic_batch(df: DataFrame, topics: Topics, topic: str,
         topics.with_options(df.select(*cols).write.format("kafka")).option("topic", topic).save()
         return
     seq = next_sequence(df.sparkSession, topics, topic) if sequence is None else sequence
-    to_records(df, topic, seq).write.mode("overwrite").parquet(_segment_path(topics, topic, seq))
+    write_once(to_records(df, topic, seq), _segment_path(topics, topic, seq))
 
 
 def write_topic_stream(df: DataFrame, topics: Topics, topic: str,
@@ -150,7 +151,7 @@ def write_topic_stream(df: DataFrame, topics: Topics, topic: str,
     """A stream writer that publishes ``value`` (and optional ``key``) rows to ``topic``.
 
     The caller picks the trigger and starts it. Kafka delivery is at least once; a file
-    topic replaces the segment of a replayed micro-batch.
+    topic keeps the first complete segment of a micro-batch and ignores replays.
     """
     if isinstance(topics, KafkaTopics):
         cols = [c for c in ("key", "value") if c in df.columns]
@@ -164,9 +165,7 @@ def write_topic_stream(df: DataFrame, topics: Topics, topic: str,
 
 
 def store_records(records: DataFrame, topics: FileTopics, topic: str,
-                  segment: str = "seq-000000000000", max_records_per_file: int | None = None) -> None:
+                  segment: str = "seq-000000000000") -> None:
     """Keep already-formed topic records (all seven columns) as one segment of ``topic``."""
-    writer = records.select(*TOPIC_COLUMNS).where(F.col("topic") == F.lit(topic)).write.mode("overwrite")
-    if max_records_per_file is not None:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(f"{topics.path(topic)}/{segment}")
+    rows = records.select(*TOPIC_COLUMNS).where(F.col("topic") == F.lit(topic))
+    write_once(rows, f"{topics.path(topic)}/{segment}")

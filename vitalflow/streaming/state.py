@@ -11,9 +11,9 @@ point of a version.
 * A micro-batch reads the buckets it touches from the latest manifest *before* its own
   version and writes the new version elsewhere, so the snapshot being read is never
   overwritten.
-* A replayed micro-batch starts from the same base and rewrites the same version, so
-  replays are idempotent; the stream's checkpoint decides which batch runs next after a
-  restart.
+* A replayed micro-batch finds its version (and manifest) in place and writes nothing
+  again; a version folder is moved into place whole, so it is either complete or absent.
+  The stream's checkpoint decides which batch runs next after a restart.
 * Only touched buckets are rewritten: the work per batch grows with the keys it changes,
   not with the whole state.
 
@@ -24,6 +24,7 @@ bucket numbers (hash buckets, or months), never rows.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalflow.sources.table_store import write_once
+
 BUCKET = "__bucket"
 
 
@@ -111,17 +114,19 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def _write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file unless it exists; written beside it, then renamed."""
     p, fs = _fs(spark, path)
-    tmp, _ = _fs(spark, f"{path}.tmp")
-    out = fs.create(tmp, True)
+    if fs.exists(p):
+        return
+    tmp, _ = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        fs.delete(tmp, False)
 
 
 def manifest(spark: SparkSession, store: SnapshotStore,
@@ -158,13 +163,12 @@ def commit(spark: SparkSession, store: SnapshotStore, version: int, rows: DataFr
     """
     out = rows.withColumn(BUCKET, store.bucket_of(key))
     writer = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(store.writers_per_bucket))
-    out.repartition(F.col(BUCKET), writer).write.mode("overwrite").partitionBy(BUCKET) \
-        .parquet(store.version_path(version))
+    write_once(out.repartition(F.col(BUCKET), writer), store.version_path(version), partition_by=BUCKET)
     present = _written_buckets(spark, store, version)
     _, where = manifest(spark, store, before=version)
     # A touched bucket left without rows is recorded as empty, so it hides older versions.
     where.update({int(b): (version if int(b) in present else None) for b in touched})
-    _write_text(spark, f"{store.manifest_dir()}/{version:012d}.json",
+    _write_text_once(spark, f"{store.manifest_dir()}/{version:012d}.json",
                 json.dumps({"version": version, "buckets": {str(b): v for b, v in sorted(where.items())}}))
 
 
