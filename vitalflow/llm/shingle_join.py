@@ -135,7 +135,7 @@ def prefix(common: np.ndarray) -> tuple[int, int]:
 
 
 def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """The prefix of every text, one row for each shingle: shingle, doc_id, matches."""
+    """The prefix of every text, one row for each shingle: shingle, its place, doc_id, matches."""
     levels = docs.sparkSession.sparkContext.broadcast(common)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,9 +154,10 @@ def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 if rows:
                     which, length, matches = map(np.array, zip(*rows))
                     cut = np.concatenate([shingles[starts[i] : starts[i] + p] for i, p, _ in rows])
-                    yield pa.RecordBatch.from_arrays([pa.array(cut), pa.array(np.repeat(ids[which], length)), pa.array(np.repeat(matches, length).astype(np.int32))], ["shingle", "doc_id", "matches"])
+                    places = np.concatenate([np.arange(p, dtype=np.int32) for p in length])
+                    yield pa.RecordBatch.from_arrays([pa.array(cut), pa.array(places), pa.array(np.repeat(ids[which], length)), pa.array(np.repeat(matches, length).astype(np.int32))], ["shingle", "place", "doc_id", "matches"])
 
-    return docs.mapInArrow(cut, "shingle long, doc_id long, matches int")
+    return docs.mapInArrow(cut, "shingle long, place int, doc_id long, matches int")
 
 
 @lru_cache(maxsize=256)
@@ -185,17 +186,41 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(named("b"), "b").join(named("a"), "a").where(similar(F.col("a_text"), F.col("b_text"))).select("a", "b")
 
 
-def _enough(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs that share as many prefix shingles as asked for, and whose sizes allow a link."""
-    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed"), F.min("fit").alias("fit"))
-    return counted.where("shared >= needed AND fit").select("a", "b")
+def _could_link(overlap: Column, sizes: Column) -> Column:
+    """Whether sets of ``sizes`` in sum are similar enough with ``overlap`` shingles in common."""
+    return (100 + PERCENT) * overlap >= PERCENT * sizes
 
 
-def _pair(x: str, y: str) -> list[Column]:
-    """Columns of a pair from two looked-up rows: smaller item first, matches needed, sizes fit."""
-    a, b = F.col(f"{x}.item"), F.col(f"{y}.item")
-    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.least(f"{x}.matches", f"{y}.matches").alias("needed"), (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)).alias("fit")]
+def _met(x: str, y: str) -> dict[str, Column]:
+    """What two texts' rows of one shingle say: the pair, matches needed, sizes in sum, and how
+    many shingles both have at most after and before this one."""
+    after = lambda t: F.col(f"{t}.n") - F.col(f"{t}.place") - 1
+    return {
+        "a": F.least(f"{x}.item", f"{y}.item"),
+        "b": F.greatest(f"{x}.item", f"{y}.item"),
+        "needed": F.least(f"{x}.matches", f"{y}.matches"),
+        "sizes": F.col(f"{x}.n") + F.col(f"{y}.n"),
+        "after": F.least(after(x), after(y)),
+        "before": F.least(f"{x}.place", f"{y}.place"),
+    }
+
+
+def _candidates(x: DataFrame, y: DataFrame, apart: Column, every_match: bool) -> DataFrame:
+    """Pairs (a, b) of rows of ``x`` and ``y`` at one shingle that may be similar.
+
+    Both texts have their shingles in the same order, so those before the first common one
+    are in one text only. ``every_match`` says that all common prefix shingles are met;
+    then those between two matches count as missing as well.
+    """
+    row = _met("x", "y")
+    possible = _could_link(row["before"] + 1 + row["after"], row["sizes"])
+    rows = x.alias("x").join(y.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & apart & possible)
+    pairs = rows.select(*(c.alias(name) for name, c in row.items())).groupBy("a", "b", "needed", "sizes")
+    pairs = pairs.agg(F.count("*").alias("shared"), F.max("after").alias("first"), F.min("after").alias("last"))
+    most = F.col("first") + 1
+    if every_match:
+        most = F.least(most, F.col("shared") + F.col("last"))
+    return pairs.where((F.col("shared") >= F.col("needed")) & _could_link(most, F.col("sizes"))).select("a", "b")
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
@@ -214,15 +239,15 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
 
     prefixes = written(_prefixes(docs.where("doc_id IS NOT NULL"), _commonness(surveyed)), "prefixes")
     shared = prefixes.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle")
-    entries = prefixes.join(shared, "shingle").join(members, "doc_id").select("shingle", "item", "n", "matches").distinct()
+    entries = prefixes.join(shared, "shingle").join(members, "doc_id").select("shingle", "place", "item", "n", "matches").distinct()
     entries = written(entries, "shared-prefixes")
-    suspects = entries.groupBy("item").agg(F.count("*").alias("shared"), F.min("matches").alias("needed")).select("item")
+    suspects = entries.select("item").distinct()
     texts = written(docs.join(suspects, docs["doc_id"] == suspects["item"], "left_semi").select(F.col("doc_id").alias("item"), "text").dropDuplicates(["item"]), "suspects")
 
     first = Window.partitionBy("shingle").orderBy(F.xxhash64("item"), "item")
     hubs = entries.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= HUBS)
-    met = hubs.alias("h").join(entries.alias("e"), (F.col("h.shingle") == F.col("e.shingle")) & (F.col("h.item") != F.col("e.item")))
-    near_hubs = written(_linked(_enough(met.select(*_pair("h", "e"))), texts), "hub-links")
+    near_hubs = _candidates(hubs, entries, F.col("x.item") != F.col("y.item"), every_match=False)
+    near_hubs = written(_linked(near_hubs, texts), "hub-links")
     reached = written(components(near_hubs), "hub-components")
 
     # What is left to compare shares a shingle across components. The largest component at
@@ -232,10 +257,9 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     at = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     main = at.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
     open_ = written(placed.join(main.select("shingle", F.col("main.component").alias("main")), "shingle"), "open-prefixes")
-    x, y = open_.where("component <> main").alias("x"), open_.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.item") < F.col("y.item")))
-    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart)
-    links = near_hubs.union(_linked(_enough(rest.select(*_pair("x", "y"))), texts))
+    rest = _candidates(open_.where("component <> main"), open_, apart, every_match=True)
+    links = near_hubs.union(_linked(rest, texts))
     found = components(links).alias("f")
 
     known = members.join(found, members["item"] == F.col("f.item"), "left").select("doc_id", F.coalesce("component", members["item"]).alias("component_id"))
