@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalflow.functions.evaluation import once
 from vitalflow.llm import byte_bpe, quality_rules, shingle_join, source_mix, substring_dedup
 from vitalflow.llm.shared_tables import written
 
@@ -48,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids (packed, 4 bytes each) of every document, and whether they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    encoded = docs.withColumn("token_ids", byte_bpe.encode(spark, F.col("text"), ranks))
+    encoded = once(docs, byte_bpe.encode(spark, F.col("text"), ranks), "token_ids")
     whole = byte_bpe.decode(spark, F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = (F.octet_length("token_ids") / 4).cast("long")
     return encoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", whole.alias("round_trip"))

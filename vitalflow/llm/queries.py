@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalflow.functions.evaluation import once
 from vitalflow.llm import byte_bpe, counterfactual_toxicity, pairwise_quality, ppm_scoring, quality_rules, rotated_codes, shingle_join, source_mix, substring_dedup, token_counts, unigram_scoring
 from vitalflow.llm.labelled_rows import fold
 
@@ -36,7 +37,8 @@ def pairwise_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, ranks: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
     """Token ids of every whole text and the bytes they decode to, as counts and digests."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], ranks)
-    ids = _table(spark, sf_dir, "documents").select("doc_id", byte_bpe.encode(spark, F.col("text"), path).alias("ids"))
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    ids = once(docs, byte_bpe.encode(spark, F.col("text"), path), "ids").drop("text")
     raw = byte_bpe.decode(spark, F.col("ids"), path)
     digest = lambda column: F.sha2(column, 256)
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), digest(F.col("ids")).alias("ids_sha256"), digest(raw).alias("decoded_sha256"))

@@ -39,8 +39,9 @@ def repeated_window_words(words: Column, length: int) -> Column:
     Windows are compared by a 64-bit hash. Most texts repeat none, which the count of
     distinct hashes shows; only the others sort theirs to find the repeated ones.
     """
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
-    hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(length))))
+    def windows(words: Column) -> Column:
+        starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(length))))
 
     def covered(hashes: Column) -> Column:
         placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -55,6 +56,7 @@ def repeated_window_words(words: Column, length: int) -> Column:
 
         return bound(placed, repeats)
 
+    hashes = bound(F.transform(words, lambda w: F.xxhash64(w)), windows)
     return bound(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(covered(h)))
 
 

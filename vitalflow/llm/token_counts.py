@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 #: How a byte-level pre-tokenizer splits text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# Symbols are numbered in this many bits, places in a word in 40.
+_BITS = 24
+_NUMBER, _PLACE = (1 << _BITS) - 1, (1 << 40) - 1
+
 #: Distinct words whose counts a Python worker remembers.
 REMEMBERED_WORDS = 1 << 18
 
@@ -44,41 +48,47 @@ class MergeCounter:
             raise ValueError("a byte-level BPE without normalizer or prefix space is needed")
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"]):
             raise ValueError("added tokens that take in their surroundings aren't supported")
-        letters = _byte_letters()
-        self._ranks: dict[tuple[bytes, bytes], int] = {}
+        numbers = _byte_letters()
+        self._merges: dict[int, int] = {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
-            self._ranks[bytes(map(letters.get, left)), bytes(map(letters.get, right))] = rank
+            merged = numbers.setdefault(left + right, len(numbers))
+            self._merges[numbers[left] << _BITS | numbers[right]] = rank << _BITS | merged
         added = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self._added = regex.compile("|".join(map(regex.escape, added)) or r"(?!)")
         self.word = lru_cache(REMEMBERED_WORDS)(self._word)
 
     def _word(self, word: str) -> int:
-        raw = word.encode()
-        symbols: list[bytes | None] = [raw[i : i + 1] for i in range(len(raw))]
+        merges = self._merges.get
+        symbols = list(word.encode())
         end = len(symbols)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        ranks = self._ranks
-        heap = [(rank, i) for i in range(end - 1) if (rank := ranks.get((symbols[i], symbols[i + 1]))) is not None]
+        if end == 1:
+            return 1
+        # Heap entries are a merge's rank, then the place of its left symbol.
+        heap = [(merge >> _BITS) << 40 | i for i, pair in enumerate(zip(symbols, symbols[1:])) if (merge := merges(pair[0] << _BITS | pair[1])) is not None]
         heapify(heap)
-        merges = 0
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        left_over = end
         while heap:
-            rank, i = heappop(heap)
+            entry = heappop(heap)
+            i = entry & _PLACE
             right = after[i]
             # An entry is stale once either side was merged into something else.
-            if symbols[i] is None or right == end or ranks.get((symbols[i], symbols[right])) != rank:
+            if symbols[i] < 0 or right == end:
+                continue
+            merge = merges(symbols[i] << _BITS | symbols[right])
+            if merge is None or merge >> _BITS != entry >> 40:
                 continue
-            symbols[i] += symbols[right]
-            symbols[right] = None
-            merges += 1
+            symbols[i], symbols[right] = merge & _NUMBER, -1
+            left_over -= 1
             after[i] = following = after[right]
             if following < end:
                 before[following] = i
-                if (rank := ranks.get((symbols[i], symbols[following]))) is not None:
-                    heappush(heap, (rank, i))
-            if (left := before[i]) >= 0 and (rank := ranks.get((symbols[left], symbols[i]))) is not None:
-                heappush(heap, (rank, left))
-        return end - merges
+                if (merge := merges(symbols[i] << _BITS | symbols[following])) is not None:
+                    heappush(heap, (merge >> _BITS) << 40 | i)
+            if (left := before[i]) >= 0 and (merge := merges(symbols[left] << _BITS | symbols[i])) is not None:
+                heappush(heap, (merge >> _BITS) << 40 | left)
+        return left_over
 
     def text(self, text: str) -> int:
         """Tokens of ``text``; each added token's string counts as one."""
