@@ -11,6 +11,7 @@ compared with a few of them only; what is connected by then needs no further com
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -94,7 +95,7 @@ def _surveyed(docs: DataFrame) -> DataFrame:
                 counts += np.bincount((shingles & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
                 columns = [ids, *signatures(shingles, text, len(texts)), None, None]
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(ids), k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)], names)
-        blocks = [b.tobytes() for b in counts.reshape(-1, BLOCK)]
+        blocks = [zlib.compress(b.tobytes(), 1) for b in counts.reshape(-1, BLOCK)]  # mostly zeros
         columns = [pa.nulls(len(blocks), k) for k in kinds[:4]] + [pa.array(range(len(blocks)), pa.int64()), pa.array(blocks, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -109,7 +110,7 @@ def _commonness(surveyed: DataFrame) -> np.ndarray:
         for batch in batches:
             block = batch.column("block")[0]
             for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.int64)
+                total += np.frombuffer(zlib.decompress(counts.as_buffer()), np.int64)
         level = np.round(4 * np.log2(total + 1.0)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int64()), pa.array([level.tobytes()], pa.binary())], ["block", "level"])
 
