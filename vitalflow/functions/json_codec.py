@@ -43,6 +43,16 @@ def decode_text(col: str | Column) -> Column:
     return c.cast(T.StringType())
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    Parsers stop at the end of the first value, so the text is counted as an array's first
+    element before another one: anything after the object breaks the array or its length.
+    """
+    closed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & closed, F.lit(False))
+
+
 def decode_json(value: str | Column, schema: T.StructType = OBSERVATION) -> Column:
     """Parse a JSON text into a struct of ``schema``; unusable values give NULL fields."""
     c = F.col(value) if isinstance(value, str) else value
@@ -61,7 +71,7 @@ def decode_observations(df: DataFrame, value_col: str = "value",
     """
     text = decode_text(value_col) if isinstance(df.schema[value_col].dataType, T.BinaryType) \
         else F.col(value_col)
-    parsed = df.select(*keep, F.inline(F.array(F.struct(decode_json(text, schema).alias("__obs")))))
+    parsed = df.select(*keep, F.inline(F.array(F.struct(F.when(is_json_object(text), decode_json(text, schema)).alias("__obs")))))
     return parsed.select(*keep, *[F.col(f"__obs.{f.name}").alias(f.name) for f in schema.fields])
 
 
@@ -97,10 +107,10 @@ def message_problems(df: DataFrame, value_col: str = "value",
     parses run once per value.
     """
     text = F.col(value_col)
-    parsed = F.struct(F.try_parse_json(text).alias("v"), decode_json_flagged(text, schema).alias("d"))
+    parsed = F.struct(is_json_object(text).alias("o"), F.try_parse_json(text).alias("v"), decode_json_flagged(text, schema).alias("d"))
     staged = once(df, parsed, "__parsed")
     v, decoded = F.col("__parsed.v"), F.col("__parsed.d")
-    is_object = F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & v.isNotNull(), F.lit(False))
+    is_object = F.col("__parsed.o") & v.isNotNull()
     fields_ok = decoded[CORRUPT_RECORD].isNull()
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):

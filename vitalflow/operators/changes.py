@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalflow.functions.json_codec import decode_text
+from vitalflow.functions.evaluation import once
+from vitalflow.functions.json_codec import decode_text, is_json_object
 from vitalflow.schemas import CHANGE_ENVELOPE, OBSERVATION_COLUMNS
 
 CREATE_OPS = ("r", "c")
@@ -70,8 +71,9 @@ def decode_changes(messages: DataFrame, images: str | None = "typed") -> DataFra
     ``before_json`` and ``after_json``, the images' JSON text, for questions about their
     field names; with ``images=None`` no images, and the parser skips them.
     """
-    parsed = F.from_json(decode_text("value"), _envelope(images))
-    df = messages.select("topic", "partition", "offset", parsed.alias("__env"))
+    text = decode_text("value")
+    parsed = F.when(is_json_object(text), F.from_json(text, _envelope(images)))
+    df = once(messages.select("topic", "partition", "offset", "value"), parsed, "__env")
     env = F.col("__env")
     wrapped = env["payload"]["op"].isNotNull()
 

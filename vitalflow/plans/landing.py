@@ -24,11 +24,6 @@ from vitalflow.sources.table_store import write_folder
 from vitalflow.sources.tables import read_table
 from vitalflow.streaming.runs import new_job_dir
 
-# Header tables up to this many files (a few megabytes: one row of 56 positions per file)
-# are broadcast to the data lines; beyond it the join shuffles both sides and adaptive
-# execution splits the partitions of very large files.
-HEADER_BROADCAST_MAX_FILES = 20_000
-
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The data lines of each file, with the trailing carriage return removed."""
@@ -69,16 +64,14 @@ def parse_lines_by_name(lines: DataFrame, max_cells: int | None = None) -> DataF
     header, found with one small aggregate.
     """
     headers = _header_positions(lines)
-    widest, n_files = headers.agg(F.max("__width"), F.count(F.lit(1))).first()
     if max_cells is None:
-        max_cells = widest or len(OBSERVATION_COLUMNS)
+        max_cells = headers.agg(F.max("__width")).first()[0] or len(OBSERVATION_COLUMNS)
     positions = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(max_cells)])
     cells = once(data_lines(lines).select("file_name", "line_no", "text"),
                  C.split_cells("text", positions), "cells")
     cells = cells.select("file_name", "line_no",
                          F.array(*[F.col(f"cells.c{i}") for i in range(max_cells)]).alias("cells"))
-    side = F.broadcast(headers) if n_files <= HEADER_BROADCAST_MAX_FILES else headers
-    joined = cells.join(side, "file_name", "left")
+    joined = cells.join(headers, "file_name", "left")
     bound = []
     for f in OBSERVATION.fields:
         cell = F.try_element_at(F.col("cells"), F.col(f"__pos_{f.name}"))

@@ -33,7 +33,7 @@ from vitalflow.operators import report as R
 from vitalflow.schemas import OBSERVATION_TEXT, REPORT, REPORT_COLUMNS, REPORT_INPUT
 from vitalflow.sources import table_store as S
 from vitalflow.sources.topics import Topics, read_topic, write_topic_batch, write_topic_stream
-from vitalflow.streaming.runs import checkpoint_for, drain
+from vitalflow.streaming.runs import batch_source, checkpoint_for, drain
 
 OBSERVATION_TOPIC = "covid"
 REPORT_TOPIC = "covid_new_rate"
@@ -58,7 +58,7 @@ def read_landing_stream(spark: SparkSession, landing_dir: str,
 
 def ingest(spark: SparkSession, landing_dir: str, topics: Topics, job_dir: str,
            continuous: bool = False, max_files_per_trigger: int = 1,
-           timeout_s: float | None = 600.0):
+           timeout_s: float | None = None):
     """Publish every landing data line to topic ``covid`` as one JSON message."""
     rows = C.type_observations(read_landing_stream(spark, landing_dir, max_files_per_trigger))
     values = J.to_values(rows)
@@ -83,13 +83,13 @@ def report_stream(spark: SparkSession, topics: Topics, max_per_trigger: int | No
 
 
 def transform(spark: SparkSession, topics: Topics, table: S.Table, job_dir: str,
-              max_per_trigger: int | None = None, timeout_s: float | None = 600.0,
+              max_per_trigger: int | None = None, timeout_s: float | None = None,
               continuous: bool = False):
     """Append the rate report of topic ``covid`` to the report table, batch by batch."""
     report = report_stream(spark, topics, max_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        S.append_batch(batch, table, REPORT_TABLE_QUERY, batch_id)
+        S.append_batch(batch, table, batch_source(batch, REPORT_TABLE_QUERY), batch_id)
 
     writer = (report.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint_for(job_dir, "transform")))
@@ -125,7 +125,7 @@ def topic_text(messages: DataFrame) -> DataFrame:
 
 def inspect(spark: SparkSession, topics: Topics, job_dir: str, topic: str = REPORT_TOPIC,
             output: S.FileTable | None = None, num_rows: int = 20,
-            timeout_s: float | None = 600.0):
+            timeout_s: float | None = None):
     """Print each micro-batch of a topic's key and value as text, untruncated.
 
     With ``output`` every batch is also kept as a file table, so the printed rows can be
@@ -136,7 +136,7 @@ def inspect(spark: SparkSession, topics: Topics, job_dir: str, topic: str = REPO
     def show(batch: DataFrame, batch_id: int) -> None:
         batch.show(num_rows, truncate=False)
         if output is not None:
-            S.append_batch(batch, output, f"inspect_{topic}", batch_id)
+            S.append_batch(batch, output, batch_source(batch, f"inspect_{topic}"), batch_id)
 
     writer = (text.writeStream.outputMode("append").foreachBatch(show)
               .option("checkpointLocation", checkpoint_for(job_dir, f"inspect_{topic}")))
@@ -144,7 +144,7 @@ def inspect(spark: SparkSession, topics: Topics, job_dir: str, topic: str = REPO
 
 
 def console_preview(spark: SparkSession, topics: Topics, job_dir: str, topic: str = REPORT_TOPIC,
-                    timeout_s: float | None = 600.0):
+                    timeout_s: float | None = None):
     """Print a topic's decoded key and value with Spark's console sink, untruncated."""
     text = topic_text(read_topic(spark, topics, topic, stream=True)).select("key", "value")
     writer = (text.writeStream.outputMode("append").format("console").option("truncate", "false")
@@ -158,7 +158,7 @@ def decode_report_values(text: DataFrame) -> DataFrame:
 
 
 def run_chain(spark: SparkSession, landing_dir: str, topics: Topics, table: S.Table,
-              job_dir: str, timeout_s: float | None = 600.0) -> DataFrame:
+              job_dir: str, timeout_s: float | None = None) -> DataFrame:
     """Ingest, transform, republish and inspect, in that order, each drained first.
 
     Returns the final topic's values decoded into the 15 report columns.

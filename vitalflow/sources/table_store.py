@@ -85,7 +85,11 @@ def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> boo
     writer.parquet(staging)
     fs.mkdirs(target.getParent())
     moved_from, _ = _fs(spark, staging)
-    return bool(fs.rename(moved_from, target))
+    if fs.rename(moved_from, target):
+        return True
+    if fs.exists(target):  # another attempt at the same write was faster
+        return False
+    raise OSError(f"could not move {staging} to {path}")
 
 
 def append_batch(df: DataFrame, table: Table, query: str, batch_id: int) -> None:

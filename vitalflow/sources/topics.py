@@ -29,6 +29,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vitalflow.schemas import TOPIC_COLUMNS, TOPIC_RECORD
 from vitalflow.sources.table_store import write_once
+from vitalflow.streaming.runs import batch_source
 
 _ROW_BITS = 33
 
@@ -115,35 +116,43 @@ def to_records(df: DataFrame, topic: str, sequence: int) -> DataFrame:
     )
 
 
-def _segment_path(topics: FileTopics, topic: str, sequence: int) -> str:
-    return f"{topics.path(topic)}/seq-{sequence:012d}"
+def _segment_path(topics: FileTopics, topic: str, sequence: int, source: str | None = None) -> str:
+    return f"{topics.path(topic)}/seq-{sequence:012d}" + (f"-{source}" if source else "")
 
 
-def next_sequence(spark: SparkSession, topics: FileTopics, topic: str) -> int:
-    """One more than the highest segment number of a file topic (0 for a new topic)."""
+def _segments(spark: SparkSession, topics: FileTopics, topic: str) -> list[str]:
+    """The names of a file topic's segments, each ``seq-`` and its number, then its source."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(topics.path(topic))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return 0
-    numbers = [int(n[4:]) for n in (st.getPath().getName() for st in fs.listStatus(path))
-               if n.startswith("seq-") and n[4:].isdigit()]
-    return max(numbers, default=-1) + 1
+        return []
+    names = (st.getPath().getName() for st in fs.listStatus(path))
+    return [n for n in names if n.startswith("seq-") and n[4:16].isdigit()]
+
+
+def next_sequence(spark: SparkSession, topics: FileTopics, topic: str) -> int:
+    """One more than the highest segment number of a file topic (0 for a new topic)."""
+    return max((int(n[4:16]) for n in _segments(spark, topics, topic)), default=-1) + 1
 
 
 def write_topic_batch(df: DataFrame, topics: Topics, topic: str,
-                      sequence: int | None = None) -> None:
+                      sequence: int | None = None, source: str | None = None) -> None:
     """Publish a bounded frame of ``value`` (and optional ``key``) rows to ``topic``.
 
     For file topics ``sequence`` names the segment; by default it is the next free
     segment number, so later publishes get larger offsets and never replace earlier ones.
+    A ``source`` names what is published, such as one micro-batch of one query; a file
+    topic takes it once.
     """
     if isinstance(topics, KafkaTopics):
         cols = [c for c in ("key", "value") if c in df.columns]
         topics.with_options(df.select(*cols).write.format("kafka")).option("topic", topic).save()
         return
+    if source and any(n[17:] == source for n in _segments(df.sparkSession, topics, topic)):
+        return
     seq = next_sequence(df.sparkSession, topics, topic) if sequence is None else sequence
-    write_once(to_records(df, topic, seq), _segment_path(topics, topic, seq))
+    write_once(to_records(df, topic, seq), _segment_path(topics, topic, seq, source))
 
 
 def write_topic_stream(df: DataFrame, topics: Topics, topic: str,
@@ -159,7 +168,7 @@ def write_topic_stream(df: DataFrame, topics: Topics, topic: str,
         return writer.option("topic", topic).option("checkpointLocation", checkpoint)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_topic_batch(batch, topics, topic, sequence=batch_id)
+        write_topic_batch(batch, topics, topic, source=f"{batch_source(batch, 'stream')}_{batch_id}")
 
     return df.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -41,11 +41,23 @@ def checkpoint_for(job_dir: str, query_name: str) -> str:
     return f"{job_dir}/checkpoints/{query_name}"
 
 
+def batch_source(batch: DataFrame, job: str) -> str:
+    """Names whose micro-batch this is: ``job`` and the id that the query keeps in its checkpoint.
+
+    Batch numbers start at 0 in every new checkpoint, so a number alone doesn't tell the
+    batches of two runs apart. Call it inside ``foreachBatch``.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query:
+        raise RuntimeError("no streaming query runs here")
+    return f"{job}_{query}"
+
+
 class DrainTimeout(RuntimeError):
     """A streaming query did not drain its input within the allowed time."""
 
 
-def drain(query: StreamingQuery, timeout_s: float | None = 600.0) -> StreamingQuery:
+def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; a timeout is an error.
 
     The query is stopped before the error is raised, so no stream is left running.

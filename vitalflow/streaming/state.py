@@ -129,6 +129,18 @@ def _write_text_once(spark: SparkSession, path: str, text: str) -> None:
         fs.delete(tmp, False)
 
 
+def claim(spark: SparkSession, store: SnapshotStore, source: str) -> None:
+    """Bind the store to one streaming query; another one raises an error.
+
+    Versions are numbered by the query's batches, so a second query's first batches would
+    pass for replays and be skipped.
+    """
+    path = f"{store.root.rstrip('/')}/_source"
+    _write_text_once(spark, path, source)
+    if (owner := _read_text(spark, path)) != source:
+        raise ValueError(f"{store.root} is kept by {owner}; {source} needs a store of its own")
+
+
 def manifest(spark: SparkSession, store: SnapshotStore,
              before: int | None = None) -> tuple[int | None, dict[int, int | None]]:
     """The latest committed manifest, optionally only among versions below ``before``.
