@@ -148,7 +148,7 @@ def verdicts(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules, all columns unchanged."""
-    rows = docs.select("doc_id", "text", "lang", "source", F.struct(*docs.columns).alias("row"))
-    limits = written(thresholds(sketches(measured(docs))), "quality-thresholds")
-    counted = rows.select("lang", "source", "row", text_measures(F.col("text")).alias("m")).select("lang", "source", "row", "m.*").withColumns(ratios())
+    rows = docs.select("lang", "source", F.struct(*docs.columns).alias("row"), text_measures(F.col("text")).alias("m"))
+    counted = written(rows.select("lang", "source", "row", "m.*").withColumns(ratios()), "measured-documents")
+    limits = written(thresholds(sketches(counted)), "quality-thresholds")
     return judge(counted, limits).where("kept").select(*(F.col(f"row.`{c}`") for c in docs.columns))
