@@ -181,6 +181,25 @@ def similar(left: Column, right: Column) -> Column:
     return compare(left, right)
 
 
+def _prefix_length(n: str, matches: str) -> Column:
+    """The number of shingles that ``prefix`` gives a text of ``n`` shingles."""
+    return F.col(n) - F.ceil(F.lit(PERCENT) * F.col(n) / 100) + F.col(matches)
+
+
+def _with_company(entries: DataFrame) -> DataFrame:
+    """The prefix shingles that several sets have, with the number of these sets, ``texts``, and
+    of such shingles before each in its set, ``met``.
+
+    A shingle that stands before a common one of two texts is in both prefixes or in one
+    text only. So a text shares at most ``met`` shingles before this one, and where too
+    few are left for any text, the row goes.
+    """
+    texts = entries.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    before = Window.partitionBy("item").orderBy("place")
+    met = entries.join(texts, "shingle").withColumn("met", F.row_number().over(before) - 1)
+    return met.where(100 * (F.col("met") + F.col("n") - F.col("place")) >= PERCENT * F.col("n"))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (a, b) whose texts are similar."""
     named = lambda side: texts.select(F.col("item").alias(side), F.col("text").alias(f"{side}_text"))
@@ -202,7 +221,7 @@ def _met(x: str, y: str) -> dict[str, Column]:
         "needed": F.least(f"{x}.matches", f"{y}.matches"),
         "sizes": F.col(f"{x}.n") + F.col(f"{y}.n"),
         "after": F.least(after(x), after(y)),
-        "before": F.least(f"{x}.place", f"{y}.place"),
+        "before": F.least(f"{x}.met", f"{y}.met"),
     }
 
 
@@ -211,10 +230,11 @@ def _candidates(x: DataFrame, y: DataFrame, apart: Column, every_match: bool) ->
 
     Both texts have their shingles in the same order, so those before the first common one
     are in one text only. ``every_match`` says that all common prefix shingles are met;
-    then those between two matches count as missing as well.
+    then those between two matches count as missing as well. Of similar texts, the first
+    matches up to the number needed are always met, and further ones without a gap.
     """
     row = _met("x", "y")
-    possible = _could_link(row["before"] + 1 + row["after"], row["sizes"])
+    possible = _could_link(F.least(row["before"] + 1, row["needed"]) + row["after"], row["sizes"])
     rows = x.alias("x").join(y.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & apart & possible)
     pairs = rows.select(*(c.alias(name) for name, c in row.items())).groupBy("a", "b", "needed", "sizes")
     pairs = pairs.agg(F.count("*").alias("shared"), F.max("after").alias("first"), F.min("after").alias("last"))
@@ -241,12 +261,14 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     prefixes = written(_prefixes(docs.where("doc_id IS NOT NULL"), _commonness(surveyed)), "prefixes")
     shared = prefixes.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle")
     entries = prefixes.join(shared, "shingle").join(members, "doc_id").select("shingle", "place", "item", "n", "matches").distinct()
-    entries = written(entries, "shared-prefixes")
+    entries = written(_with_company(written(entries, "prefixes-of-sets")), "shared-prefixes")
     suspects = entries.select("item").distinct()
     texts = written(docs.join(suspects, docs["doc_id"] == suspects["item"], "left_semi").select(F.col("doc_id").alias("item"), "text").dropDuplicates(["item"]), "suspects")
 
-    first = Window.partitionBy("shingle").orderBy(F.xxhash64("item"), "item")
-    hubs = entries.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= HUBS)
+    # The less a copy was edited, the more of its prefix others have, and the more are similar to it.
+    central = entries.groupBy("item").agg((F.sum(F.log2("texts")) / F.max(_prefix_length("n", "matches"))).alias("central"))
+    first = Window.partitionBy("shingle").orderBy(F.desc("central"), "item")
+    hubs = entries.join(central, "item").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= HUBS)
     near_hubs = _candidates(hubs, entries, F.col("x.item") != F.col("y.item"), every_match=False)
     near_hubs = written(_linked(near_hubs, texts), "hub-links")
     reached = written(components(near_hubs), "hub-components")
