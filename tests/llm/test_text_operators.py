@@ -12,7 +12,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
-from tests.llm.rows import documents, odd_texts
+from tests.llm.rows import documents, odd_texts, prose
 from vitalflow.functions.evaluation import once
 from vitalflow.llm import byte_bpe, quality_rules, shingle_join, source_mix, substring_dedup, token_counts
 
@@ -113,6 +113,25 @@ def test_large_group_of_near_copies_is_one_class(spark):
     assert {r["component_id"] for r in shingle_join.similarity_classes(documents(spark, texts)).collect()} == {0}
 
 
+def test_groups_of_copies_edited_more_and_less_match_all_pairs(spark):
+    """Copies on both sides of the limit, so that many meet their group without a link."""
+    draw, texts = random.Random(4), []
+    for base in (prose(20, 120), prose(21, 60)):
+        for copy in range(70):
+            words = base.split()
+            for place in draw.sample(range(len(words)), copy % 8):
+                words[place] = draw.choice(["x", "y", f"own{len(texts)}"])
+            texts.append(" ".join(words[copy % 3 :]))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = shingle_join.similarity_classes(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, texts):
     docs = documents(spark, texts)
