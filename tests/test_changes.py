@@ -99,13 +99,29 @@ def test_captured_changes_rebuild_the_new_snapshot(spark, request, folder):
     new = read_table(spark, tables, "covid_data")
     captured = C.capture_changes(old, new)
     assert {r.op for r in captured.select("op").distinct().collect()} == {"c", "u", "d"}
-    start = C.canonical_rows(old).select(
-        F.lit(0).cast("bigint").alias("seq"), F.lit("c").alias("op"),
-        F.lit(None).cast(captured.schema["before"].dataType).alias("before"),
-        F.struct(*OBSERVATION_COLUMNS).alias("after"))
-    log = start.unionByName(captured.select(F.lit(1).cast("bigint").alias("seq"), "op", "before", "after"))
-    rebuilt = C.apply_changes(log).drop("seq")
-    expected = C.canonical_rows(new)
-    assert_same_rows(rebuilt.collect(), expected.collect())
-    unchanged = C.capture_changes(new, new)
-    assert unchanged.count() == 0
+
+    def rows(df, row, copies):
+        return df.where(F.col(row).isNotNull()).select(F.col(row).alias("row"), copies.alias("copies"))
+
+    whole = F.struct(*OBSERVATION_COLUMNS)
+    left_over = (
+        rows(old.select(whole.alias("row")), "row", F.lit(1))
+        .union(rows(captured, "before", -F.col("copies")))
+        .union(rows(captured, "after", F.col("copies")))
+        .union(rows(new.select(whole.alias("row")), "row", F.lit(-1)))
+        .groupBy("row").agg(F.sum("copies").alias("copies")).where("copies <> 0"))
+    assert left_over.count() == 0
+    assert C.capture_changes(new, new).count() == 0
+
+
+def test_captured_changes_of_keys_with_several_rows(spark):
+    """Rows made up for the test: a replaced row, a second row beside one, and a copy that went."""
+    from vitalflow.operators import changes as C
+
+    schema = "k string, v int"
+    old = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1), ("c", 1), (None, 1), ("d", 1)], schema)
+    new = spark.createDataFrame([("a", 2), ("b", 1), ("b", 2), ("c", 1), (None, 3), ("d", 1)], schema)
+    found = C.capture_changes(old, new, key=["k"], columns=["k", "v"]).collect()
+    image = lambda row: row and row["v"]
+    assert {(r["k"], r["op"], image(r["before"]), image(r["after"]), r["copies"]) for r in found} == {
+        ("a", "u", 1, 2, 1), ("b", "c", None, 2, 1), ("c", "d", 1, None, 1), (None, "u", 1, 3, 1)}

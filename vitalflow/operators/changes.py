@@ -15,6 +15,8 @@ never reaches one task whole. Arrival order does not matter, only the sequence n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,41 +153,34 @@ def schema_history(changes: DataFrame) -> DataFrame:
     )
 
 
-
-def canonical_rows(df: DataFrame, key: Sequence[str] = OBSERVATION_KEY,
-                   columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
-    """One row per key: among a key's rows, the one with the greatest row hash.
-
-    Exact repeats collapse, and a key with conflicting rows keeps one of them
-    deterministically. It is one ``max_by`` aggregation, computed partially before the
-    shuffle.
-    """
-    row = F.struct(*[F.col(c) for c in columns])
-    best = df.groupBy(*key).agg(F.max_by(row, F.xxhash64(*[F.col(c) for c in columns])).alias("__row"))
-    return best.select("__row.*")
-
-
 def capture_changes(old: DataFrame, new: DataFrame, key: Sequence[str] = OBSERVATION_KEY,
                     columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
     """Net row-level changes from snapshot ``old`` to snapshot ``new``.
 
-    One row per changed key: the key, ``op`` (``c``, ``u`` or ``d``), ``before`` and
-    ``after`` images (NULL where absent). Both snapshots are first reduced to one row per
-    key (``canonical_rows``); NULL key parts compare equal. Applying the changes to the
-    reduced ``old`` gives the reduced ``new``.
+    The key, ``op`` (``c``, ``u`` or ``d``), ``before`` and ``after`` images (NULL where
+    absent) and ``copies``, the number of equal rows that changed so. Rows are counted
+    before they are compared, so a key may have several rows, repeated or conflicting:
+    taking ``copies`` of every ``before`` out of ``old`` and putting as many of every
+    ``after`` in gives ``new``. A key where one row was replaced by one other is an update;
+    all else is deletes and creates. NULL key parts compare equal.
     """
-    o = canonical_rows(old, key, columns).select(
-        *[F.col(k).alias(f"__o_{k}") for k in key], F.struct(*columns).alias("before"))
-    n = canonical_rows(new, key, columns).select(
-        *[F.col(k).alias(f"__n_{k}") for k in key], F.struct(*columns).alias("after"))
-    cond = None
-    for k in key:
-        c = F.col(f"__o_{k}").eqNullSafe(F.col(f"__n_{k}"))
-        cond = c if cond is None else cond & c
-    joined = o.join(n, cond, "full_outer")
-    in_old = F.col("before").isNotNull()
-    in_new = F.col("after").isNotNull()
-    op = (F.when(in_old & in_new, F.lit("u")).when(in_new, F.lit("c")).otherwise(F.lit("d")))
-    changed = ~(in_old & in_new) | ~F.col("before").eqNullSafe(F.col("after"))
-    keys = [F.when(in_new, F.col(f"__n_{k}")).otherwise(F.col(f"__o_{k}")).alias(k) for k in key]
-    return joined.where(changed).select(*keys, op.alias("op"), "before", "after")
+    def counted(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(F.struct(*columns).alias("row"), F.lit(sign).cast("long").alias("moved"))
+
+    moved = (counted(old, -1).unionByName(counted(new, 1))
+             .groupBy("row").agg(F.sum("moved").alias("moved")).where(F.col("moved") != 0)
+             .select(*[F.col(f"row.{k}").alias(k) for k in key], "row", "moved"))
+    replaced = (moved.groupBy(*key)
+                .agg(F.count("*").alias("rows"), F.sum("moved").alias("growth"))
+                .where((F.col("rows") == 2) & (F.col("growth") == 0))
+                .select(*[F.col(k).alias(f"__{k}") for k in key]))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key])
+    row = lambda kept: F.when(kept, F.col("row"))
+    gone, came = F.col("moved") < 0, F.col("moved") > 0
+    updates = (moved.join(replaced, same_key, "left_semi").groupBy(*key)
+               .agg(F.lit("u").alias("op"), F.min_by("row", "moved").alias("before"),
+                    F.max_by("row", "moved").alias("after"), F.max("moved").alias("copies")))
+    others = moved.join(replaced, same_key, "left_anti").select(
+        *key, F.when(came, F.lit("c")).otherwise(F.lit("d")).alias("op"),
+        row(gone).alias("before"), row(came).alias("after"), F.abs("moved").alias("copies"))
+    return updates.unionByName(others)
