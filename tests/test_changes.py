@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.oracle import assert_same_rows
+from vitalflow.operators import changes as C
 from vitalflow.plans import changes as P
-from vitalflow.schemas import OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
+from vitalflow.schemas import OBSERVATION, OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
 
 
 def _envelopes(tables_dir):
@@ -125,3 +126,23 @@ def test_captured_changes_of_keys_with_several_rows(spark):
     image = lambda row: row and row["v"]
     assert {(r["k"], r["op"], image(r["before"]), image(r["after"]), r["copies"]) for r in found} == {
         ("a", "u", 1, 2, 1), ("b", "c", None, 2, 1), ("c", "d", 1, None, 1), (None, "u", 1, 3, 1)}
+
+
+def test_row_history_and_replica_check(spark, sf_mid):
+    history = P.row_history_from_change_log(spark, sf_mid)
+    current = history.where("valid_to IS NULL").drop("valid_to", "committed_at").withColumnRenamed("valid_from", "seq")
+    state = P.apply_change_log(spark, sf_mid)
+    assert_same_rows(current.collect(), state.select(*current.columns).collect())
+    assert history.where("valid_to <= valid_from OR committed_at IS NULL").isEmpty()
+
+
+def test_disagreements_name_keys_and_columns(spark):
+    """Made-up rows: equal ones, a repeated row of which one copy differs, and lone keys."""
+    def rows(*found):
+        cells = [dict.fromkeys(OBSERVATION_COLUMNS) | dict(zip(("location", "population", "tests_units"), r)) for r in found]
+        return spark.createDataFrame([tuple(c[n] for n in OBSERVATION_COLUMNS) for c in cells], OBSERVATION)
+
+    table = rows(("same", float("nan"), None), ("two", 1.0, "a"), ("two", 2.0, "b"), (None, 0.0, None), ("gone", 1.0, None))
+    state = rows(("same", float("nan"), None), ("two", 1.0, "a"), (None, -0.0, None), ("new", 1.0, None))
+    found = {r.location: (r.status, r.fields) for r in C.disagreements(table, state).collect()}
+    assert found == {"two": ("different", ["tests_units", "population"]), "gone": ("missing", None), "new": ("extra", None)}

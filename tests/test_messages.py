@@ -96,3 +96,11 @@ def test_decode_topic_matches_python(spark, request, folder):
     expected = [(r["partition"], r["offset"], *_py_decode(r["value"]))
                 for r in pq.read_table(f"{tables}/messages.parquet").to_pylist() if r["topic"] == "covid"]
     assert_same_rows(P.decode_topic_observations(spark, tables).collect(), expected)
+
+
+def test_text_columns_take_strings_only(spark):
+    """Made-up messages whose text fields hold other JSON types, or are followed by more text."""
+    values = ['{"location":true,"date":"2024-01-01"}', '{"location":"x","date":"2024-01-02"}', '{"location":"y"} x', '{"location":"]}"}']
+    rows = J.decode_observations(spark.createDataFrame([(v,) for v in values], "value string")).collect()
+    assert [r.location for r in rows] == [None, "x", None, "]}"]
+    assert str(rows[0].date) == "2024-01-01"

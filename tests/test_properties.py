@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from vitalflow.functions import csv_cells as C
 from vitalflow.functions import json_codec as J
-from vitalflow.schemas import OBSERVATION, OBSERVATION_COLUMNS, OBSERVATION_TEXT
+from vitalflow.schemas import OBSERVATION, OBSERVATION_COLUMNS
 
 TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=12) | \
     st.sampled_from(["", ",", '"', '""', 'a,"b"', " lead", "trail ", "é/ñ — ü"])
@@ -30,7 +30,7 @@ def test_csv_cells_split_back(spark, rows):
     lines = spark.createDataFrame([(i, _line(r)) for i, r in enumerate(rows)], "i int, line string")
     got = lines.select("i", C.split_cells("line").alias("c")).orderBy("i").collect()
     for r, g in zip(rows, got):
-        assert [g.c[f.name] for f in OBSERVATION_TEXT.fields] == [v if v != "" else None for v in r]
+        assert g.c == [v if v != "" else None for v in r]
 
 
 FLOATS = st.floats(allow_nan=True, allow_infinity=True, width=64) | st.none()

@@ -24,6 +24,8 @@ CASES = [
     (documents.assign_document_ids, documents.ASSIGN_DOCUMENT_IDS_SQL),
     (documents.sink_topics_to_collections, documents.SINK_TOPICS_TO_COLLECTIONS_SQL),
     (documents.replace_documents_by_id, documents.REPLACE_DOCUMENTS_SQL),
+    (observations.monthly_country_summary, observations.MONTHLY_COUNTRY_SUMMARY_SQL),
+    (observations.report_rows_quarantined, observations.REPORT_ROWS_QUARANTINED_SQL),
     (changes.report_from_change_log, changes.REPORT_FROM_CHANGE_LOG_SQL),
 ]
 

@@ -6,10 +6,16 @@ is given and keeps the ledger of written batch ids in memory.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from vitalflow.plans.pipeline import republish_table
 from vitalflow.sources import table_store as S
+from vitalflow.sources.topics import FileTopics, read_topic
 
 
 class _ResultSet:
@@ -105,3 +111,23 @@ def test_jdbc_batch_is_moved_and_recorded_in_one_transaction(spark, fake_db):
     assert len(writes) == 2
     S.append_batch(rows, table, "transform", 8)
     assert conn.ledger == {("transform", 7), ("transform", 8)}
+
+
+def test_bounds_become_sql_literals():
+    cases = [(Decimal("1"), Decimal("5"), "c < 3"), (dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 3), "c < TIMESTAMP '2024-01-02 00:00:00'"),
+             (dt.date(2024, 1, 1), dt.date(2024, 1, 3), "c < DATE '2024-01-02'")]
+    for lower, upper, first in cases:
+        assert S.range_predicates("c", lower, upper, 2)[0] == f"{first} OR c IS NULL"
+
+
+def test_any_table_is_republished_with_its_own_columns(spark, tmp_path):
+    row = (b"\xff\x00", dt.datetime(2024, 1, 2, 3, 4, 5, 678901), 7, float("nan"), None)
+    table = S.FileTable(f"{tmp_path}/t")
+    schema = "b binary, t timestamp, n long, d double, missing string"
+    spark.createDataFrame([row, row], schema).write.parquet(table.path)
+    topics = FileTopics(f"{tmp_path}/topics")
+    republish_table(spark, table, topics, "t", predicate="n = 7")
+    records = read_topic(spark, topics, "t", stream=False).selectExpr("key", "from_json(string(value), 'b binary, t timestamp, n long, d double, missing string') AS r")
+    found = records.select("key", "r.*").collect()
+    assert len(found) == 2 and found[0].key is None
+    assert (bytes(found[0].b), found[0].t, found[0].n, found[0].missing) == (row[0], row[1], 7, None) and math.isnan(found[0].d)

@@ -1,7 +1,8 @@
 """JSON and text codecs for topic messages, as Column expressions.
 
 Encoding uses Spark's ``to_json``: NULL fields are omitted, dates are written as
-``yyyy-mm-dd``, NaN as the string ``"NaN"``, large doubles in exponent form. Decoding uses
+``yyyy-mm-dd``, timestamps in ISO 8601 to the microsecond with their offset, bytes as
+base64 text, NaN as the string ``"NaN"``, large doubles in exponent form. Decoding uses
 ``from_json`` with a fixed schema, binding fields by exact, case-sensitive name; unknown
 fields are ignored and a wrongly typed field becomes NULL (quoted numbers are not coerced,
 the strings NaN and Infinity are). Dates must be ``yyyy-mm-dd``: the format is set
@@ -23,13 +24,13 @@ from vitalflow.functions.evaluation import once
 from vitalflow.schemas import OBSERVATION
 
 JSON_READ_OPTIONS = {"dateFormat": "yyyy-MM-dd", "mode": "PERMISSIVE"}
-
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def encode_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """All (or the given) columns of a row packed into one JSON object, as a string."""
     cols = list(columns) if columns is not None else df.columns
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": TIMESTAMP_FORMAT})
 
 
 def to_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -53,6 +54,18 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & closed, F.lit(False))
 
 
+def _text_as_variant(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in schema.fields])
+
+
+def _field(parsed: Column, f: T.StructField) -> Column:
+    """A field of a value parsed by ``_text_as_variant``; text comes from JSON strings only."""
+    v = parsed[f.name]
+    if isinstance(f.dataType, T.StringType):
+        v = F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
+    return v.alias(f.name)
+
+
 def decode_json(value: str | Column, schema: T.StructType = OBSERVATION) -> Column:
     """Parse a JSON text into a struct of ``schema``; unusable values give NULL fields."""
     c = F.col(value) if isinstance(value, str) else value
@@ -71,8 +84,8 @@ def decode_observations(df: DataFrame, value_col: str = "value",
     """
     text = decode_text(value_col) if isinstance(df.schema[value_col].dataType, T.BinaryType) \
         else F.col(value_col)
-    parsed = df.select(*keep, F.inline(F.array(F.struct(F.when(is_json_object(text), decode_json(text, schema)).alias("__obs")))))
-    return parsed.select(*keep, *[F.col(f"__obs.{f.name}").alias(f.name) for f in schema.fields])
+    parsed = df.select(*keep, F.inline(F.array(F.struct(F.when(is_json_object(text), decode_json(text, _text_as_variant(schema))).alias("__obs")))))
+    return parsed.select(*keep, *[_field(F.col("__obs"), f) for f in schema.fields])
 
 
 CORRUPT_RECORD = "_corrupt_record"

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,8 +67,8 @@ def typed_image(image: Column) -> Column:
 def decode_changes(messages: DataFrame, images: str | None = "typed") -> DataFrame:
     """Change events, one per usable change message.
 
-    Columns: ``topic``, ``partition``, ``offset``, ``schema``, ``table``, ``seq`` and
-    ``op``, plus the row images: with ``images="typed"`` ``before`` and ``after`` as
+    Columns: ``topic``, ``partition``, ``offset``, ``schema``, ``table``, ``seq``,
+    ``op`` and ``ts_ms``, plus the row images: with ``images="typed"`` ``before`` and ``after`` as
     observation structs bound by field name (NULL when absent); with ``images="raw"``
     ``before_json`` and ``after_json``, the images' JSON text, for questions about their
     field names; with ``images=None`` no images, and the parser skips them.
@@ -86,7 +86,7 @@ def decode_changes(messages: DataFrame, images: str | None = "typed") -> DataFra
         return F.when(wrapped, inner).otherwise(outer)
 
     cols = [pick("source", "schema").alias("schema"), pick("source", "table").alias("table"),
-            pick("source", "lsn").alias("seq"), pick("op").alias("op")]
+            pick("source", "lsn").alias("seq"), pick("op").alias("op"), pick("source", "ts_ms").alias("ts_ms")]
     if images == "typed":
         cols += [typed_image(pick("before")).alias("before"), typed_image(pick("after")).alias("after")]
     elif images == "raw":
@@ -127,6 +127,41 @@ def latest_changes(changes: DataFrame, key: Sequence[str] = OBSERVATION_KEY) ->
     return latest.select(*key, "__w.seq", "__w.op", "__w.after")
 
 
+def row_versions(changes: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
+    """Every version each row has had: its columns, ``valid_from``, ``valid_to``, ``committed_at``.
+
+    A version holds from its change's sequence number up to that of the key's next change,
+    a delete included; the last has no end. Changes with the same number are one.
+    """
+    keyed = changes.select(*[k.alias(f"__{name}") for k, name in zip(change_key(changes, key), key)],
+                           "seq", "op", "after", "ts_ms").dropDuplicates(["seq"])
+    following = F.lead("seq").over(Window.partitionBy(*[f"__{k}" for k in key]).orderBy("seq"))
+    versions = keyed.withColumn("valid_to", following).where(F.col("op") != F.lit("d"))
+    return versions.select("after.*", F.col("seq").alias("valid_from"), "valid_to",
+                           F.timestamp_millis("ts_ms").alias("committed_at"))
+
+
+def disagreements(table: DataFrame, state: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
+    """Keys on which ``table`` and ``state`` disagree: the key, ``status`` and ``fields``.
+
+    ``state`` has one row per key; ``table`` may repeat rows. ``missing`` keys are only in
+    ``table``, ``extra`` ones only in ``state``; ``different`` ones have a row in ``table``
+    that differs, in the columns listed. NULLs compare equal. The columns that differ are
+    bits of one number until the end, so a key with many rows is merged before the shuffle.
+    """
+    columns = OBSERVATION_COLUMNS
+    t = table.select(*columns, F.lit(True).alias("present")).alias("t")
+    s = state.select(*columns, F.lit(True).alias("present")).alias("s")
+    both = t.join(s, reduce(and_, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in key]), "full_outer")
+    bits = [F.when(F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")), 0).otherwise(1 << i).cast("long") for i, c in enumerate(columns)]
+    status = (F.when(F.col("s.present").isNull(), "missing").when(F.col("t.present").isNull(), "extra").otherwise("different"))
+    own = [F.when(F.col("t.present"), F.col(f"t.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in key]
+    compared = both.select(*own, status.alias("status"), reduce(lambda a, b: a + b, bits).alias("bits"))
+    found = compared.where("status <> 'different' OR bits <> 0").groupBy(*key, "status").agg(F.bit_or("bits").alias("bits"))
+    named = F.array_compact(F.array(*[F.when(F.getbit("bits", F.lit(i)) == 1, F.lit(c)) for i, c in enumerate(columns)]))
+    return found.select(*key, "status", F.when(F.col("status") == "different", named).alias("fields"))
+
+
 def live_rows(latest: DataFrame) -> DataFrame:
     """The current rows of a folded log: the after image of every non-deleted key."""
     return latest.where(F.col("op") != F.lit("d")).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.functions import measures as M
@@ -74,6 +74,29 @@ def rate_report(observations: DataFrame, cutoff: dt.date | str = REPORT_CUTOFF)
     return project(with_rates(since(observations, cutoff)))
 
 
+def country_months(observations: DataFrame, cutoff: dt.date | str = REPORT_CUTOFF) -> DataFrame:
+    """New cases, deaths and vaccinations per iso_code and month, and deaths per 100 cases.
+
+    Rows without a code or place are left out. A place's day counts once, with the greatest
+    value of repeated rows; NULL and NaN count as not reported.
+    """
+    measures = ("new_cases", "new_deaths", "new_vaccinations")
+    kept = since(observations, cutoff).where("iso_code IS NOT NULL AND location IS NOT NULL")
+    days = kept.groupBy("iso_code", "location", "date").agg(
+        *[F.max(F.when(~F.isnan(m), F.col(m))).alias(m) for m in measures])
+    months = days.groupBy("iso_code", F.trunc("date", "month").alias("month")).agg(
+        *[F.sum(m).alias(m) for m in measures])
+    return months.withColumn("mortality_rate", M.mortality_rate("new_deaths", "new_cases"))
+
+
+def unusable_reason() -> Column:
+    """Why an observation can't be in the report: ``no_date``, ``no_location`` (missing or
+    white space) or ``nan_total`` (a total shown there is NaN); NULL when it can."""
+    nan = F.isnan("total_cases") | F.isnan("total_deaths") | F.isnan("total_vaccinations")
+    blank = F.col("location").isNull() | F.col("location").rlike(r"(?U)^\s*\z")
+    return F.when(F.col("date").isNull(), "no_date").when(blank, "no_location").when(nan, "nan_total")
+
+
 def cohort_sizes(observations: DataFrame, cutoff: dt.date | str = REPORT_CUTOFF) -> DataFrame:
     """Population net of deaths and the three cohort sizes behind the death percentages."""
     kept = since(observations, cutoff).withColumn("living", M.living())

@@ -47,6 +47,19 @@ def apply_change_log(spark: SparkSession, tables_dir: str, table: str = WATCHED_
 
 
 
+def row_history_from_change_log(spark: SparkSession, tables_dir: str, table: str = WATCHED_TABLE) -> DataFrame:
+    """Every version of the watched table's rows with the span of changes it held for,
+    written as a table in a fresh job folder and read back."""
+    out = f"{new_job_dir(spark, 'row_history')}/{table}"
+    write_folder(C.row_versions(table_changes(spark, tables_dir).where(F.col("table") == F.lit(table))), out)
+    return spark.read.parquet(out)
+
+
+def verify_change_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys on which the watched table and the state rebuilt from its change log disagree."""
+    return C.disagreements(read_table(spark, tables_dir, WATCHED_TABLE), current_state(spark, tables_dir))
+
+
 def change_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct set of row fields per captured table and where it first appears."""
     return C.schema_history(table_changes(spark, tables_dir, images="raw"))

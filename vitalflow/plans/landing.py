@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Data lines bound by position to the 56 observation columns, typed."""
     kept = data_lines(lines).select("file_name", "line_no", "text")
     cells = once(kept, C.split_cells("text"), "cells")
-    return C.type_observations(cells, keep=("file_name", "line_no"), cells="cells")
+    return C.type_observations(cells, keep=("file_name", "line_no"))
 
 
 def parse_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,34 +47,23 @@ def parse_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _header_positions(lines: DataFrame) -> DataFrame:
-    """One row per file: its header's width and, per observation column, the 1-based
+    """One row per file with, per observation column, the 1-based
     position of the cell that header names for it (NULL when it names none)."""
     header = F.regexp_replace(C.strip_line_end("line"), f"^{C.BYTE_ORDER_MARK}", "")
     names = lines.where(F.col("line_no") == F.lit(1)).select(
         "file_name", F.split(header, ",", -1).alias("names"))
     positions = [F.nullif(F.array_position("names", F.lit(c)).cast("int"), F.lit(0)).alias(f"__pos_{c}")
                  for c in OBSERVATION_COLUMNS]
-    return names.select("file_name", F.size("names").alias("__width"), *positions)
+    return names.select("file_name", *positions)
 
 
-def parse_lines_by_name(lines: DataFrame, max_cells: int | None = None) -> DataFrame:
-    """Data lines bound to observation columns by the names in their file's header.
-
-    ``max_cells`` bounds the positions read from a line; by default it is the longest
-    header, found with one small aggregate.
-    """
-    headers = _header_positions(lines)
-    if max_cells is None:
-        max_cells = headers.agg(F.max("__width")).first()[0] or len(OBSERVATION_COLUMNS)
-    positions = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(max_cells)])
-    cells = once(data_lines(lines).select("file_name", "line_no", "text"),
-                 C.split_cells("text", positions), "cells")
-    cells = cells.select("file_name", "line_no",
-                         F.array(*[F.col(f"cells.c{i}") for i in range(max_cells)]).alias("cells"))
-    joined = cells.join(headers, "file_name", "left")
+def parse_lines_by_name(lines: DataFrame) -> DataFrame:
+    """Data lines bound to observation columns by the names in their file's header."""
+    cells = once(data_lines(lines).select("file_name", "line_no", "text"), C.split_cells("text"), "cells")
+    joined = cells.drop("text").join(_header_positions(lines), "file_name", "left")
     bound = []
     for f in OBSERVATION.fields:
-        cell = F.try_element_at(F.col("cells"), F.col(f"__pos_{f.name}"))
+        cell = F.get("cells", F.col(f"__pos_{f.name}") - 1)
         bound.append(C.typed_cell(cell, f.dataType).alias(f.name))
     return joined.select("file_name", "line_no", *bound)
 
@@ -90,13 +79,12 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     ``cell_count`` when a line has other than 56 cells; else ``bad_value`` when a
     non-empty cell does not convert to its column's type.
     """
-    dl = data_lines(lines).select("file_name", "line_no", "line", "text",
-                                  C.cell_count("text").alias("n_cells"))
+    dl = data_lines(lines).select("file_name", "line_no", "line", "text")
     cells = once(dl, C.split_cells("text"), "cells")
-    numbers = [F.col(f"cells.{f.name}") for f in OBSERVATION.fields
+    numbers = [F.get("cells", F.lit(i)) for i, f in enumerate(OBSERVATION.fields)
                if isinstance(f.dataType, T.DoubleType)]
-    fits = C.numbers_fit(numbers) & C.cell_fits(F.col("cells.date"), T.DateType())
-    reason = (F.when(F.col("n_cells") != F.lit(len(OBSERVATION_COLUMNS)), F.lit("cell_count"))
+    fits = C.numbers_fit(numbers) & C.cell_fits(F.get("cells", F.lit(OBSERVATION_COLUMNS.index("date"))), T.DateType())
+    reason = (F.when(F.size("cells") != F.lit(len(OBSERVATION_COLUMNS)), F.lit("cell_count"))
               .when(~fits, F.lit("bad_value")))
     return cells.select("file_name", "line_no", "line", reason.alias("reason")) \
         .where(F.col("reason").isNotNull())

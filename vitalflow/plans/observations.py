@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from vitalflow.functions import json_codec as J
 from vitalflow.operators import report as R
 from vitalflow.schemas import OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
-from vitalflow.sources.table_store import FileTable
+from vitalflow.sources.table_store import FileTable, write_folder
 from vitalflow.sources.table_store import read_table as read_store
 from vitalflow.sources.tables import read_table, table_path
+from vitalflow.streaming.runs import new_job_dir
 
 OBSERVATION_TOPIC = "covid"
 
@@ -28,6 +29,60 @@ def rate_report(spark: SparkSession, tables_dir: str,
     return R.rate_report(read_table(spark, tables_dir, "covid_data"), cutoff)
 
 
+def monthly_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases, deaths, vaccinations and the mortality rate by country and month."""
+    return R.country_months(read_table(spark, tables_dir, "covid_data"))
+
+
+MONTHLY_COUNTRY_SUMMARY_SQL = """
+WITH days AS (
+  SELECT iso_code, location, date, MAX(CASE WHEN NOT isnan(new_cases) THEN new_cases END) AS c,
+         MAX(CASE WHEN NOT isnan(new_deaths) THEN new_deaths END) AS d,
+         MAX(CASE WHEN NOT isnan(new_vaccinations) THEN new_vaccinations END) AS v
+  FROM covid_data
+  WHERE date >= DATE '2020-03-01' AND iso_code IS NOT NULL AND location IS NOT NULL
+  GROUP BY ALL
+)
+SELECT iso_code, CAST(date_trunc('month', date) AS DATE) AS month, SUM(c) AS new_cases,
+       SUM(d) AS new_deaths, SUM(v) AS new_vaccinations,
+       SUM(d) / NULLIF(SUM(c), 0) * 100 AS mortality_rate
+FROM days GROUP BY ALL
+"""
+
+
+def report_with_quarantine(observations: DataFrame, out_dir: str,
+                           cutoff: dt.date | str = R.REPORT_CUTOFF) -> tuple[str, str]:
+    """Write the rate report of the usable rows to ``<out>/report`` and the unusable rows,
+    with their reason, to ``<out>/quarantine``. Returns both folders.
+
+    Rows dated before ``cutoff`` are in neither.
+    """
+    report, quarantined = f"{out_dir}/report", f"{out_dir}/quarantine"
+    write_folder(R.rate_report(observations.where(R.unusable_reason().isNull()), cutoff), report)
+    asked_for = F.col("date").isNull() | (F.col("date") >= F.lit(cutoff))
+    unusable = observations.where(asked_for).withColumn("reason", R.unusable_reason()).where("reason IS NOT NULL")
+    write_folder(unusable, quarantined)
+    return report, quarantined
+
+
+def report_rows_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's input rows that can't be used, each with a reason."""
+    rows = read_table(spark, tables_dir, "covid_data_unchecked").select(*OBSERVATION_COLUMNS)
+    _, quarantined = report_with_quarantine(rows, new_job_dir(spark, "checked_report"))
+    return spark.read.parquet(quarantined)
+
+
+REPORT_ROWS_QUARANTINED_SQL = r"""
+SELECT * FROM (
+  SELECT *, CASE WHEN date IS NULL THEN 'no_date'
+                 WHEN location IS NULL OR regexp_full_match(location, '[\s\p{Z}]*') THEN 'no_location'
+                 WHEN isnan(total_cases) OR isnan(total_deaths) OR isnan(total_vaccinations) THEN 'nan_total'
+            END AS reason
+  FROM covid_data_unchecked WHERE date IS NULL OR date >= DATE '2020-03-01') r
+WHERE reason IS NOT NULL
+"""
+
+
 RATE_REPORT_SQL = """
 SELECT location, date, total_cases, new_cases, total_deaths, new_deaths,
        (total_deaths / NULLIF(total_cases, 0)) * 100 AS mortality_rate,

@@ -24,36 +24,49 @@ available and stops; a drain that does not finish in time is an error.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalflow.functions import csv_cells as C
 from vitalflow.functions import json_codec as J
+from vitalflow.functions.evaluation import once
 from vitalflow.operators import report as R
-from vitalflow.schemas import OBSERVATION_TEXT, REPORT, REPORT_COLUMNS, REPORT_INPUT
+from vitalflow.schemas import REPORT, REPORT_COLUMNS, REPORT_INPUT
 from vitalflow.sources import table_store as S
-from vitalflow.sources.topics import Topics, read_topic, write_topic_batch, write_topic_stream
-from vitalflow.streaming.runs import batch_source, checkpoint_for, drain
+from vitalflow.sources.topics import FileTopics, Topics, read_topic, write_topic_batch, write_topic_stream
+from vitalflow.sources.tables import table_path
+from vitalflow.streaming.runs import batch_source, checkpoint_for, drain, new_job_dir
 
 OBSERVATION_TOPIC = "covid"
 REPORT_TOPIC = "covid_new_rate"
 REPORT_TABLE_QUERY = "transform"
 # Landing files may arrive long after files with later names; never age them out.
 LANDING_MAX_FILE_AGE = "36500d"
+# A code point that Unicode reserves from use in text.
+NEVER_IN_TEXT = "\ufdd0"
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of text cells bound by position, one file per batch."""
-    return (
-        spark.readStream.schema(OBSERVATION_TEXT)
-        .options(**C.CSV_OPTIONS)
-        .option("header", "true")
+    """The landing folder's data lines as a stream of ``cells``, one file per batch.
+
+    The CSV source leaves out each file's header. It's told to find neither quotes nor
+    separators, so it returns whole lines, which end at ``\\n`` alone, for
+    ``csv_cells`` to split. Lines of nothing but white space are left out.
+    """
+    lines = (
+        spark.readStream.schema("line string")
+        .option("header", "true").option("enforceSchema", "true")
+        .option("lineSep", "\n").option("quote", "").option("sep", NEVER_IN_TEXT)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("latestFirst", "false")
         .option("maxFileAge", LANDING_MAX_FILE_AGE)
         .csv(landing_dir)
     )
+    text = lines.select(C.strip_line_end("line").alias("text")).where(F.col("text") != F.lit(""))
+    return once(text, C.split_cells("text"), "cells")
 
 
 def ingest(spark: SparkSession, landing_dir: str, topics: Topics, job_dir: str,
@@ -117,6 +130,26 @@ def republish(spark: SparkSession, table: S.Table, topics: Topics,
     write_topic_batch(J.to_values(rows), topics, REPORT_TOPIC, sequence=sequence)
 
 
+def republish_table(spark: SparkSession, table: S.Table, topics: Topics, topic: str,
+                    predicate: str | None = None, split_column: str | None = None,
+                    num_partitions: int = 1) -> None:
+    """Publish a whole table, or its rows that meet ``predicate``, to ``topic``.
+
+    Every row becomes one JSON message with the table's own columns and a NULL key.
+    """
+    rows = S.read_table(spark, table, predicate=predicate, split_column=split_column, num_partitions=num_partitions)
+    write_topic_batch(J.to_values(rows), topics, topic)
+
+
+def republish_tables(spark: SparkSession, tables_dir: str,
+                     tables: Sequence[str] = ("covid_data", "messages", "stored_docs")) -> DataFrame:
+    """Publish each table to the topic of its name; returns the published topics and values."""
+    topics = FileTopics(f"{new_job_dir(spark, 'republish_tables')}/topics")
+    for name in tables:
+        republish_table(spark, S.FileTable(table_path(tables_dir, name)), topics, name)
+    return read_topic(spark, topics, list(tables), stream=False).select("topic", J.decode_text("value").alias("value"))
+
+
 def topic_text(messages: DataFrame) -> DataFrame:
     """Key and value bytes of topic records as UTF-8 text."""
     return messages.select("partition", "offset",

@@ -161,20 +161,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _literal(value) -> str:
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
     if isinstance(value, dt.date):
         return f"DATE '{value.isoformat()}'"
-    return repr(value)
+    return str(value)
 
 
 def range_predicates(column: str, lower, upper, n: int) -> list[str]:
     """``n`` predicates that split ``column`` into ranges covering every row exactly once.
 
     The first range also takes NULLs and everything below ``lower``; the last takes
-    everything from its start up. Bounds may be numbers or dates.
+    everything from its start up. Bounds may be numbers, decimals, dates or timestamps.
     """
     if n <= 1 or lower is None or upper is None or upper <= lower:
         return ["1 = 1"]
-    if isinstance(lower, dt.date):
+    if isinstance(lower, dt.datetime):
+        cuts = sorted({lower + (upper - lower) * i / n for i in range(1, n)} - {lower})
+    elif isinstance(lower, dt.date):
         span = (upper - lower).days
         cuts = sorted({lower + dt.timedelta(days=span * i // n) for i in range(1, n)} - {lower})
     else:
@@ -210,9 +214,10 @@ def read_table(spark: SparkSession, table: Table, schema: T.StructType | None =
         source = table.table if not predicate else \
             f"(SELECT * FROM {table.table} WHERE {predicate}) t"
         return spark.read.jdbc(table.url, source, properties=props)
+    kept = f" WHERE {predicate}" if predicate else ""
     bounds = spark.read.jdbc(
         table.url,
-        f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table.table}) b",
+        f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table.table}{kept}) b",
         properties=props).first()
     preds = range_predicates(split_column, bounds["lo"], bounds["hi"], num_partitions)
     if predicate:

@@ -42,21 +42,23 @@ class SnapshotStore:
     """A bucketed, versioned snapshot folder.
 
     ``buckets`` hash buckets by default; with ``month_column`` (a date column of the key)
-    one bucket per calendar month of that column, and bucket -1 for NULL dates.
-    ``writers_per_bucket`` spreads the rewrite of one bucket over that many tasks, so a
-    bucket that holds a large share of the state is not written by one task.
+    ``month_parts`` buckets, by the key's hash, per calendar month of that column, NULL dates
+    being a month of their own. Choose the numbers so that a bucket holds a few hundred
+    megabytes: a batch rewrites the buckets it touches. Adaptive execution splits a large
+    bucket among several writers.
     """
 
     root: str
     buckets: int = 64
     month_column: str | None = None
-    writers_per_bucket: int = 8
+    month_parts: int = 1
 
     def bucket_of(self, key: Sequence[str]) -> Column:
         """The bucket of each row of this store."""
         if self.month_column is not None:
             d = F.col(self.month_column)
-            return F.coalesce(F.year(d) * F.lit(12) + F.month(d) - F.lit(1), F.lit(-1)).cast("int")
+            month = F.coalesce(F.year(d) * F.lit(12) + F.month(d) - F.lit(1), F.lit(-1))
+            return (month * F.lit(self.month_parts) + bucket_of(key, self.month_parts)).cast("int")
         return bucket_of(key, self.buckets)
 
     def version_path(self, version: int) -> str:
@@ -174,8 +176,7 @@ def commit(spark: SparkSession, store: SnapshotStore, version: int, rows: DataFr
     ``rows`` holds the complete new contents of every touched bucket.
     """
     out = rows.withColumn(BUCKET, store.bucket_of(key))
-    writer = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(store.writers_per_bucket))
-    write_once(out.repartition(F.col(BUCKET), writer), store.version_path(version), partition_by=BUCKET)
+    write_once(out.hint("rebalance", BUCKET), store.version_path(version), partition_by=BUCKET)
     present = _written_buckets(spark, store, version)
     _, where = manifest(spark, store, before=version)
     # A touched bucket left without rows is recorded as empty, so it hides older versions.
