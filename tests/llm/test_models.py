@@ -11,6 +11,7 @@ import pytest
 from tests.llm.rows import documents, odd_texts, prose
 from vitalflow.llm import counterfactual_toxicity as toxicity
 from vitalflow.llm import pairwise_quality, ppm_scoring, rotated_codes, unigram_scoring
+from vitalflow.llm.shared_tables import written
 
 
 def test_unigram_scores_match_a_plain_sum(spark, monkeypatch):
@@ -51,6 +52,22 @@ def test_stretches_of_a_text_score_like_the_whole(spark, monkeypatch):
     assert np.allclose(trie.score(odd_texts()), whole)
 
 
+def test_contexts_outside_the_trie_count_as_well(spark):
+    """However small the trie, the scores are those of a trie that has every context."""
+    texts = odd_texts() + [prose(i, 60) for i in range(20, 40)] + ["zqx wvu 1999", "w1w2w3 é漢"]
+    docs = documents(spark, texts).select("doc_id", "text")
+    training = docs.where("doc_id % 3 > 0")
+    whole = ppm_scoring.learn(training, states=1 << 20)
+    assert len(whole.costs) == whole.table.select("size", "context").distinct().count()
+    for states in (1, 40, 700):
+        trie = ppm_scoring.learn(training, states=states)
+        assert len(trie.costs) == states
+        scanned = written(ppm_scoring.scan_texts(docs, trie).drop("text"), "scanned")
+        rows = ppm_scoring.complete_scores(scanned, trie).orderBy("doc_id").collect()
+        assert not np.allclose(trie.score(texts), whole.score(texts), rtol=1e-3)
+        assert np.allclose([r["score"] for r in rows], whole.score(texts), rtol=1e-5)
+
+
 def test_pairwise_quality_orders_unseen_texts(spark):
     good = [prose(i, 80) for i in range(60)]
     bad = [" ".join(f"{w}***" for w in prose(i, 80).split()) for i in range(60, 80)]

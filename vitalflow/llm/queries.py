@@ -68,8 +68,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Byte-context and unigram scores of every document; a seventh of the ids is held out of learning."""
     docs, held_out = _table(spark, sf_dir, "documents").select("doc_id", "text"), fold(F.col("doc_id"), 7) == 2
     training = docs.where(~held_out)
-    scored = ppm_scoring.score_texts(docs.withColumn("held_out", held_out), ppm_scoring.learn(training))
-    return unigram_scoring.unigram_scores(scored, training)
+    trie = ppm_scoring.learn(training)
+    scanned = ppm_scoring.scan_texts(docs.withColumn("held_out", held_out), trie)
+    return ppm_scoring.complete_scores(unigram_scoring.unigram_scores(scanned, training), trie)
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
