@@ -79,6 +79,16 @@ def test_pairwise_quality_orders_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in rows.values()) and len(rows) == 82
 
 
+def test_quality_threshold_covers_all_labelled_rows(spark):
+    texts = [" ".join(f"{w}***" if k < i % 40 else w for k, w in enumerate(prose(i, 40).split())) for i in range(90)]
+    docs, kinds = documents(spark, texts), np.array([int(i % 40 < 25) for i in range(90)])
+    labels = spark.createDataFrame(list(enumerate(kinds.tolist())), "doc_id long, quality int")
+    model = pairwise_quality.fit(docs, labels, most_rows=12)
+    scores = np.array([pairwise_quality.features(t) for t in texts]) @ np.array(model.weights)
+    assert any(model.weights)
+    assert model.threshold == pytest.approx(np.quantile(scores, 1 - kinds.mean(), method="midpoint"))
+
+
 def test_classifiers_without_labels_still_score(spark):
     docs, none = documents(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert pairwise_quality.score_quality(docs, pairwise_quality.fit(docs, none)).count() == 2

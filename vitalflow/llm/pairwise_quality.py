@@ -2,7 +2,8 @@
 
 Bradley-Terry ranking: in a pair, the better document wins with the logistic of the
 difference of both scores. With scores linear in a text's measures, fitting is logistic
-regression on feature differences. A quantile of the scores then becomes the threshold.
+regression on feature differences. A quantile of the scores of all labelled documents then
+becomes the threshold; among others, the share of bad ones that sets the quantile isn't known.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalflow.llm.labelled_rows import labelled_sample
+from vitalflow.llm.labelled_rows import labelled_rows, labelled_sample
 
 #: The score at and above which a document counts as good.
 GOOD = 0.7
@@ -62,6 +63,10 @@ def text_features(text: Column) -> Column:
     return measured(text)
 
 
+def raw_score(features: Column, weights: tuple[float, ...], start: float = 0.0) -> Column:
+    return sum((F.get(features, F.lit(i)) * w for i, w in enumerate(weights)), F.lit(start))
+
+
 @dataclass(frozen=True)
 class PairwiseModel:
     """``weights`` of the features, and the raw score that stands for ``GOOD``."""
@@ -71,19 +76,18 @@ class PairwiseModel:
 
     def score(self, features: Column) -> Column:
         """From 0 to 1, higher for better texts; ``GOOD`` at the threshold."""
-        raw = sum((F.get(features, F.lit(i)) * w for i, w in enumerate(self.weights)), F.lit(-self.threshold))
+        raw = raw_score(features, self.weights, -self.threshold)
         return 1 / (1 + F.exp(-(raw + math.log(GOOD / (1 - GOOD)))))
 
 
-def fit_pairs(values: np.ndarray, labels: np.ndarray, pairs: int = 60_000, penalty: float = 1e-4, steps: int = 30, seed: int = 11) -> PairwiseModel:
-    """Fits the ranking on random pairs of a good (1) and a bad (0) row.
+def fit_pairs(values: np.ndarray, labels: np.ndarray, pairs: int = 60_000, penalty: float = 1e-4, steps: int = 30, seed: int = 11) -> tuple[float, ...]:
+    """The weights of the ranking, fitted on random pairs of a good (1) and a bad (0) row.
 
-    The threshold is the quantile of the rows' scores below which the share of bad labels
-    lies. Without rows of both kinds there's no preference, and every text scores ``GOOD``.
+    Without rows of both kinds there's no preference, and all weights are 0.
     """
     good, bad = values[labels == 1], values[labels == 0]
     if not len(good) or not len(bad):
-        return PairwiseModel((0.0,) * values.shape[1], 0.0)
+        return (0.0,) * values.shape[1]
     draw = np.random.default_rng(seed)
     x = good[draw.integers(len(good), size=pairs)] - bad[draw.integers(len(bad), size=pairs)]
     w = np.zeros(x.shape[1])
@@ -95,16 +99,30 @@ def fit_pairs(values: np.ndarray, labels: np.ndarray, pairs: int = 60_000, penal
         w += step
         if np.abs(step).max() < 1e-8:
             break
-    scores = values @ w
-    return PairwiseModel(tuple(map(float, w)), float(np.quantile(scores, len(bad) / len(values), method="midpoint")))
+    return tuple(map(float, w))
+
+
+def threshold(rows: DataFrame, weights: tuple[float, ...]) -> float:
+    """The score below which as many of the labelled ``rows`` lie as are bad, midway to the next.
+
+    It's exact up to 100,000 rows, and off by one rank in 100,000 beyond.
+    """
+    n, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < good < n:
+        return 0.0
+    around = [(n - good - 0.5) / n, (n - good + 0.5) / n]
+    raw = rows.select(raw_score(text_features(F.col("text")), weights).alias("raw"))
+    return sum(raw.agg(F.percentile_approx("raw", around, 100_000)).first()[0]) / 2
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", most_rows: int = 20_000) -> PairwiseModel:
-    """Learns from at most ``most_rows`` labelled rows of ``docs``, whose features come to the driver."""
+    """Learns weights from at most ``most_rows`` labelled rows of ``docs``, whose features come to
+    the driver, and the threshold from all labelled rows."""
     rows = labelled_sample(docs, labels, label, most_rows).select(text_features(F.col("text")).alias("x"), "label").toPandas()
     width = len(features(None))
     values = np.stack(rows["x"]) if len(rows) else np.zeros((0, width))
-    return fit_pairs(values, rows["label"].to_numpy())
+    weights = fit_pairs(values, rows["label"].to_numpy())
+    return PairwiseModel(weights, threshold(labelled_rows(docs, labels, label), weights) if any(weights) else 0.0)
 
 
 def score_quality(docs: DataFrame, model: PairwiseModel) -> DataFrame:
