@@ -1,4 +1,4 @@
-"""The operators of this subpackage over the ``documents``, ``labels`` and ``embeddings`` tables.
+"""The operators of this subpackage over the tables ``documents``, ``labels``, ``embeddings`` and ``pages``.
 
 Each function takes the session and the folder of the tables, reads whole tables, and
 returns one row per document or search result. Long results, such as token ids or the kept
@@ -7,14 +7,17 @@ text, are given as counts and digests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.functions.evaluation import once
-from vitalflow.llm import byte_bpe, counterfactual_toxicity, pairwise_quality, ppm_scoring, quality_rules, rotated_codes, shingle_join, source_mix, substring_dedup, token_counts, unigram_scoring
+from vitalflow.llm import byte_bpe, counterfactual_toxicity, pairwise_quality, ppm_scoring, quality_rules, rotated_codes, shingle_join, source_mix, substring_dedup, token_counts, unigram_scoring, url_models, vector_codes, whitening
 from vitalflow.llm.labelled_rows import fold
+from vitalflow.llm.shared_tables import written
+from vitalflow.llm.vectors import complete
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -88,3 +91,34 @@ def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of distinct word shingles of every document and the group of similar ones it is in."""
     return shingle_join.similarity_classes(_table(spark, sf_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every complete vector as four bytes, what that loses, and what it loses by label."""
+    vectors = _table(spark, sf_dir, "embeddings").where(complete(F.col("embedding")))
+    books = vector_codes.fit(vectors)
+    if not books:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = written(vectors.select("vec_id", "label", vector_codes.encode(F.col("embedding"), books).alias("coded")).select("vec_id", "label", "coded.*"), "vector-codes")
+    losses = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    entries = ",".join(str(x) for book in books for x in book.ravel())
+    return coded.join(losses, F.col("label").eqNullSafe(F.col("of_label")), "left").select("vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 32) -> DataFrame:
+    """Every complete vector, as whole 64ths, on its 32 main components, each scaled to variance 1."""
+    vectors = _table(spark, sf_dir, "embeddings").where(complete(F.col("embedding")))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = vectors.select("vec_id", whole.alias("whole"))
+    model = whitening.fit(vectors.select("whole"), components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    changed = once(vectors, whitening.whitened(F.col("whole"), model), "w")
+    explained = F.array(*map(F.lit, map(float, model.variances / model.total_variance)))
+    found = changed.select("vec_id", F.col("w.deviation").alias("deviation"), F.posexplode("w.components").alias("place", "whitened"))
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(whitening.identity_error(vectors.select("whole"), model)).alias("identity_error"))
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict for the URL of every page."""
+    return url_models.judge(_table(spark, sf_dir, "pages").select("page_id", "url"))
