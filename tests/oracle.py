@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("covid_data", "covid_data_prev", "covid_data_unchecked", "landing_lines", "messages", "stored_docs")
+TABLES = ("covid_data", "covid_data_prev", "covid_data_unchecked", "landing_lines", "messages", "stored_docs", "table_changes")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:

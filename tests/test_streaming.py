@@ -18,7 +18,6 @@ from vitalflow.plans import pipeline as P
 from vitalflow.schemas import OBSERVATION_COLUMNS, TOPIC_RECORD
 from vitalflow.sources import table_store as S
 from vitalflow.sources.topics import FileTopics, read_topic, store_records, write_topic_batch
-from vitalflow.streaming import state as ST
 from vitalflow.streaming import upserts as U
 from vitalflow.streaming.runs import new_job_dir
 
@@ -99,33 +98,29 @@ def test_change_state_ignores_late_lower_seq_changes(spark):
         [_change("u", 15, "K", day, 2.0), _change("u", 3, "L", day, 3.0, wrapped=True),
          _change("r", 1, None, None, 9.0)],
     ]
-    state = ST.SnapshotStore(f"{job}/state", month_column="date")
-    report = ST.SnapshotStore(f"{job}/report", month_column="date")
+    assert U.current_rows(spark, job).count() == 0
     for i, b in enumerate(batches):
         store_records(_records(spark, "covid.public.covid_data", b, start=i * 10),
                       topics, "covid.public.covid_data", segment=f"seq-{i:012d}")
-        U.change_log_to_state(spark, topics, state, job, report=report, max_per_trigger=1)
-    rows = {(r.location, r.seq): r.total_cases for r in U.current_rows(spark, state).collect()}
+        U.change_log_to_state(spark, topics, job, max_per_trigger=1)
+        U.change_log_to_report(spark, topics, job, max_per_trigger=1)
+    rows = {(r.location, r.seq): r.total_cases for r in U.current_rows(spark, job).collect()}
     assert rows == {("L", 5): 5.0, (None, 1): 9.0}
-    month = dt.date(1970, 1, 1) + dt.timedelta(days=day)
-    assert set(ST.manifest(spark, state)[1]) == {month.year * 12 + month.month - 1, -1}
-    assert {r.location for r in U.current_report(spark, report).collect()} == {"L"}
+    assert {r.location for r in U.current_report(spark, job).collect()} == {"L"}
 
 
 def test_document_stream_keeps_newest_message(spark):
     job = new_job_dir(spark, "test-docs")
     topics = FileTopics(f"{job}/topics")
-    store = ST.SnapshotStore(f"{job}/docs", buckets=4)
-    stored = spark.createDataFrame([("a", '{"_id": "a", "v": 0}'), ("b", '{"_id": "b", "v": 0}')],
-                                   "doc_id string, body string")
-    U.seed_documents(spark, store, stored)
+    stored = spark.createDataFrame([("sourceB", "a", '{"_id": "a", "v": 0}'), ("sourceB", "b", '{"_id": "b", "v": 0}')],
+                                   "coll string, doc_id string, body string")
     newer = _records(spark, "sourceB", ['{"_id": "a", "v": 2}', '{"v": 9}'], start=50)
     older = _records(spark, "sourceB", ['{"_id": "a", "v": 1}', '{"_id": "c", "v": 1}', None], start=10)
     store_records(newer, topics, "sourceB", segment="seq-000000000000")
-    U.replace_documents(spark, topics, store, job, max_per_trigger=1)
+    U.sink_topics(spark, topics, job, names=["sourceB"], max_per_trigger=1)
     store_records(older, topics, "sourceB", segment="seq-000000000001")
-    U.replace_documents(spark, topics, store, job, max_per_trigger=1)
-    got = {r.doc_id: json.loads(r.body)["v"] for r in U.current_documents(spark, store).collect()}
+    U.sink_topics(spark, topics, job, names=["sourceB"], max_per_trigger=1)
+    got = {r.doc_id: json.loads(r.body)["v"] for r in U.current_documents(spark, job, stored).collect()}
     assert got == {"a": 2, "b": 0, "c": 1}
 
 
@@ -198,18 +193,3 @@ def test_collection_publisher_sends_each_event_once(spark):
         assert sorted(got) == ["e1", "e2", "e3"]
         assert json.loads(got["e2"].full_document) == {"_id": "d1", "v": 0}
         assert got["e3"].full_document is None
-
-
-def test_emptied_bucket_hides_older_versions(spark):
-    job = new_job_dir(spark, "test-empty-bucket")
-    store = ST.SnapshotStore(f"{job}/s", buckets=2)
-    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
-    buckets = sorted({r[0] for r in rows.select(store.bucket_of(["k"])).collect()})
-    ST.commit(spark, store, 1, rows, ["k"], buckets)
-    assert ST.read_state(spark, store, rows.schema).count() == 3
-    kept = rows.where(store.bucket_of(["k"]) != F.lit(buckets[0]))
-    ST.commit(spark, store, 2, rows.where(F.lit(False)), ["k"], [buckets[0]])
-    assert sorted(r.k for r in ST.read_state(spark, store, rows.schema).collect()) == \
-        sorted(r.k for r in kept.collect())
-    assert ST.manifest(spark, store)[1][buckets[0]] is None
-    assert ST.read_state(spark, store, rows.schema, before=2).count() == 3

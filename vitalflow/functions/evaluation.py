@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,11 @@ def once(df: DataFrame, value: Column, alias: str) -> DataFrame:
     re-run an expensive parser once for every field it references.
     """
     return df.select("*", F.inline(F.array(F.struct(value.alias(alias)))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it.
+
+    Inside lambda functions Spark doesn't share common subexpressions.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -41,6 +41,14 @@ def checkpoint_for(job_dir: str, query_name: str) -> str:
     return f"{job_dir}/checkpoints/{query_name}"
 
 
+def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
+    """The numbers of the micro-batches that a query has committed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = (s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else ()
+    return sorted(int(n) for n in names if n.isdigit())
+
+
 def batch_source(batch: DataFrame, job: str) -> str:
     """Names whose micro-batch this is: ``job`` and the id that the query keeps in its checkpoint.
 
