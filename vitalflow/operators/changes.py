@@ -18,12 +18,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalflow.functions.evaluation import once
 from vitalflow.functions.json_codec import decode_text, is_json_object
+from vitalflow.operators.ordered import with_preceding
 from vitalflow.schemas import CHANGE_ENVELOPE, OBSERVATION_COLUMNS
 
 CREATE_OPS = ("r", "c")
@@ -131,14 +132,16 @@ def row_versions(changes: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> Da
     """Every version each row has had: its columns, ``valid_from``, ``valid_to``, ``committed_at``.
 
     A version holds from its change's sequence number up to that of the key's next change,
-    a delete included; the last has no end. Changes with the same number are one.
+    a delete included; the last has no end. Changes with the same number are one. Only keys and
+    numbers are put in order, and a key with many changes is shared by several tasks.
     """
-    keyed = changes.select(*[k.alias(f"__{name}") for k, name in zip(change_key(changes, key), key)],
-                           "seq", "op", "after", "ts_ms").dropDuplicates(["seq"])
-    following = F.lead("seq").over(Window.partitionBy(*[f"__{k}" for k in key]).orderBy("seq"))
-    versions = keyed.withColumn("valid_to", following).where(F.col("op") != F.lit("d"))
-    return versions.select("after.*", F.col("seq").alias("valid_from"), "valid_to",
-                           F.timestamp_millis("ts_ms").alias("committed_at"))
+    rows = changes.select(*[k.alias(f"__{name}") for k, name in zip(change_key(changes, key), key)],
+                          "seq", "op", "after", "ts_ms").dropDuplicates(["seq"])
+    order = rows.select(*[f"__{name}" for name in key], "seq", F.col("seq").cast("string").alias("text"))
+    following = with_preceding(order, [f"__{name}" for name in key], [F.desc("seq")], "text", "next")
+    ends = following.select("seq", F.col("next").cast("bigint").alias("valid_to"))
+    return rows.where(F.col("op") != F.lit("d")).join(ends, "seq").select(
+        "after.*", F.col("seq").alias("valid_from"), "valid_to", F.timestamp_millis("ts_ms").alias("committed_at"))
 
 
 def disagreements(table: DataFrame, state: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from vitalflow.functions.evaluation import let, once
 from vitalflow.functions.json_codec import decode_text, is_json_object
 from vitalflow.operators.changes import CHANGE_OPS
+from vitalflow.operators.ordered import with_preceding
 
 _FIELDS = "array<struct<field: string, type: string, name: string, parameters: map<string, string>>>"
 _VALUE = (f"schema struct<fields: array<struct<field: string, fields: {_FIELDS}>>>, "
@@ -153,6 +154,23 @@ def decode_tables(messages: DataFrame) -> DataFrame:
                         F.when(F.col("op") != "d", _as_json(F.col("typed.row"))).alias("row"), "columns", reason.alias("reason"))
 
 
+def schema_changes(messages: DataFrame) -> DataFrame:
+    """Which columns of each table appeared, vanished or changed their type, and when.
+
+    One row per column that differs from the table's change before: ``table``, ``seq``, ``field``,
+    ``old_type`` (NULL if new) and ``new_type`` (NULL if gone). A table's first change brings in all
+    its columns. The order of columns doesn't matter, nor do types that rows can't be decoded from.
+    """
+    described = read_envelopes(messages).where("columns IS NOT NULL AND table IS NOT NULL AND seq IS NOT NULL")
+    sets = described.groupBy("table", "seq").agg(F.min(F.to_json(F.array_sort("columns"))).alias("columns"))
+    types = lambda text: F.coalesce(F.map_from_entries(F.from_json(text, "array<struct<name: string, type: string>>")), F.create_map().cast("map<string, string>"))
+    changed = with_preceding(sets, ["table"], ["seq"], "columns", "before").where(~F.col("columns").eqNullSafe(F.col("before")))
+    both = changed.select("table", "seq", types("before").alias("old"), types("columns").alias("new"))
+    fields = both.select("*", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))).alias("field"))
+    compared = fields.select("table", "seq", "field", F.try_element_at("old", "field").alias("old_type"), F.try_element_at("new", "field").alias("new_type"))
+    return compared.where("NOT (old_type <=> new_type)")
+
+
 def common_type(kinds: Iterable[str]) -> T.DataType:
     """The narrowest column type that holds values of all ``kinds`` exactly; text if none does."""
     kinds = set(kinds)

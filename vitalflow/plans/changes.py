@@ -7,16 +7,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from vitalflow.functions.json_codec import decode_observations, to_values
 from vitalflow.operators import changes as C
 from vitalflow.operators import report as R
+from vitalflow.operators.described_changes import schema_changes
 from vitalflow.plans.observations import RATE_REPORT_SQL
 from vitalflow.schemas import OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
 from vitalflow.sources.table_store import write_folder
 from vitalflow.sources.tables import read_table
+from vitalflow.sources.topics import FileTopics, read_topic, write_topic_batch
 from vitalflow.streaming.runs import new_job_dir
 
 WATCHED_TABLE = "covid_data"
+SCHEMA_CHANGE = T.StructType([
+    T.StructField("table", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("field", T.StringType()),
+    T.StructField("old_type", T.StringType()),
+    T.StructField("new_type", T.StringType()),
+])
 
 
 def table_changes(spark: SparkSession, tables_dir: str, images: str | None = "typed") -> DataFrame:
@@ -46,6 +57,15 @@ def apply_change_log(spark: SparkSession, tables_dir: str, table: str = WATCHED_
     return spark.read.parquet(out)
 
 
+def captured_schema_changes(spark: SparkSession, tables_dir: str, topic: str = "schema-changes.postgres") -> DataFrame:
+    """Which columns of the captured tables appeared, vanished or changed their type.
+
+    The events are published to ``topic`` of a fresh job folder and read back from it.
+    """
+    topics = FileTopics(f"{new_job_dir(spark, 'schema_changes')}/topics")
+    write_topic_batch(to_values(schema_changes(read_table(spark, tables_dir, "table_changes"))), topics, topic)
+    return decode_observations(read_topic(spark, topics, topic, stream=False), schema=SCHEMA_CHANGE)
+
 
 def row_history_from_change_log(spark: SparkSession, tables_dir: str, table: str = WATCHED_TABLE) -> DataFrame:
     """Every version of the watched table's rows with the span of changes it held for,
