@@ -8,18 +8,20 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
+from collections import Counter
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from vitalflow.plans import pipeline as P
 from vitalflow.schemas import OBSERVATION_COLUMNS, TOPIC_RECORD
 from vitalflow.sources import table_store as S
-from vitalflow.sources.topics import FileTopics, read_topic, store_records, write_topic_batch
+from vitalflow.sources.topics import FileTopics, read_topic, store_records, write_topic_batch, write_topic_stream
 from vitalflow.streaming import upserts as U
-from vitalflow.streaming.runs import new_job_dir
+from vitalflow.streaming.runs import drain, new_job_dir
 
 EPOCH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -152,21 +154,70 @@ def test_ingest_restart_publishes_each_file_once(spark):
     assert [r.date for r in got if r.iso_code == "X2"] == [None]
 
 
-@settings(max_examples=40, deadline=None)
-@given(lo=st.dates(dt.date(2019, 1, 1), dt.date(2025, 1, 1)),
-       span=st.integers(0, 2000), n=st.integers(1, 12),
-       days=st.lists(st.one_of(st.none(), st.integers(-100, 2200)), max_size=30))
-def test_range_predicates_take_every_row_once(lo, span, n, days):
-    hi = lo + dt.timedelta(days=span)
-    preds = S.range_predicates("d", lo, hi, n)
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("CREATE TABLE t (d DATE)")
-    for x in days:
-        con.execute("INSERT INTO t VALUES (?)", [None if x is None else lo + dt.timedelta(days=x)])
-    hits = [con.execute(f"SELECT COUNT(*) FROM t WHERE {p}").fetchall()[0][0] for p in preds]
-    assert sum(hits) == len(days)
+def test_lines_are_data_whatever_they_hold(spark):
+    """Only a file's first line is left out; files are read in parts of a few bytes."""
+    job = new_job_dir(spark, "test-lines")
+    landing = os.path.join(job.removeprefix("file:"), "landing")
+    os.makedirs(landing)
+    header = ",".join(OBSERVATION_COLUMNS)
+    files = {"a.csv": ["   ", "", "\t\r", 'X1,"a,b"', "\r", header, "X2"], "b.csv": [], "c.csv": ["", "X3,x", " "] + [f"X,{i}" for i in range(500)]}
+    for i, (name, lines) in enumerate(files.items()):
+        _write_csv(landing, name, [header, *lines], 1_000_000 + i)
+    wanted = sorted(line.removesuffix("\r") for lines in files.values() for line in lines if line.removesuffix("\r"))
+    for size in ("128m", "700"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            topics = FileTopics(f"{job}/topics-{size}")
+            cells = P.read_landing_stream(spark, landing, max_files_per_trigger=2).select(F.array_join("cells", ",", "").alias("value"))
+            drain(write_topic_stream(cells, topics, "t", f"{job}/checkpoint-{size}").trigger(availableNow=True).start())
+            got = [r[0].decode() for r in read_topic(spark, topics, "t", stream=False).select("value").collect()]
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert sorted(got) == [line.replace('"', "") for line in wanted]
+
+
+def _chain(spark):
+    job = new_job_dir(spark, "test-audit")
+    landing = os.path.join(job.removeprefix("file:"), "landing")
+    os.makedirs(landing)
+    rows = [f"X1,Asia,P{i},2021-01-{i:02d},{i}" for i in range(1, 6)] + ["X1,Asia,old,2019-01-01,1", "X1,Asia,undated,,1", "  "]
+    _write_csv(landing, "a.csv", [",".join(OBSERVATION_COLUMNS), *rows, rows[0]], 1_000_000)
+    _write_csv(landing, "b.csv", [",".join(OBSERVATION_COLUMNS), rows[0]], 2_000_000)
+    return landing, FileTopics(f"{job}/topics"), S.FileTable(f"{job}/report"), job
+
+
+def test_audit_accounts_for_every_row(spark):
+    got = {r["hop"]: tuple(r)[1:] for r in P.run_chain_audited(spark, *_chain(spark)).collect()}
+    assert got == {"ingest": (10, 0, 10), "transform": (10, 3, 7), "republish": (7, 0, 7), "inspect": (7, 0, 7)}
+
+
+@pytest.mark.parametrize("change", [lambda rows: rows.limit(1), lambda rows: rows.withColumn("value", F.replace("value", F.lit("P2"), F.lit("P3")))])
+def test_audit_names_the_hop_that_changes_rows(spark, monkeypatch, change):
+    write = P.write_topic_batch
+
+    def tampered(rows, topics, topic, **more):
+        if topic != P.OBSERVATION_TOPIC:
+            return write(rows, topics, topic, **more)
+        kept = spark.createDataFrame(rows.collect(), rows.schema)
+        return write(change(kept), topics, topic, **more)
+
+    monkeypatch.setattr(P, "write_topic_batch", tampered)
+    with pytest.raises(P.RowsLost, match="ingest gave out .* transform took in"):
+        P.run_chain_audited(spark, *_chain(spark))
+
+
+def test_ranges_are_even_and_take_every_row_once():
+    draw = random.Random(3)
+    for _ in range(60):
+        days = [dt.date(2020, 1, 1) + dt.timedelta(days=int(draw.expovariate(0.02))) for _ in range(draw.randrange(400))]
+        counts, ranges = Counter(days), draw.randrange(1, 20)
+        last = S.even_ranges([*counts.items(), (None, 5)], ranges)
+        con = duckdb.connect()
+        con.execute("CREATE TABLE t AS SELECT unnest(?::DATE[]) AS d", [[*days, None, None]])
+        held = [con.execute(f"SELECT COUNT(*) FROM t WHERE {p}").fetchone()[0] for p in S.range_predicates("d", last)]
+        assert sum(held) == len(days) + 2 and held[0] == 2
+        for n, end in zip(held[1:], [last[k] for k in sorted(last)]):
+            assert n < len(days) / ranges + counts[end]
 
 
 def _event(eid, op, doc, t):

@@ -114,10 +114,11 @@ def test_jdbc_batch_is_moved_and_recorded_in_one_transaction(spark, fake_db):
 
 
 def test_bounds_become_sql_literals():
-    cases = [(Decimal("1"), Decimal("5"), "c < 3"), (dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 3), "c < TIMESTAMP '2024-01-02 00:00:00'"),
-             (dt.date(2024, 1, 1), dt.date(2024, 1, 3), "c < DATE '2024-01-02'")]
-    for lower, upper, first in cases:
-        assert S.range_predicates("c", lower, upper, 2)[0] == f"{first} OR c IS NULL"
+    cases = [(Decimal("3"), "c <= 3"), (dt.datetime(2024, 1, 2), "c <= TIMESTAMP '2024-01-02 00:00:00'"), (dt.date(2024, 1, 2), "c <= DATE '2024-01-02'")]
+    for end, first in cases:
+        assert S.range_predicates("c", {1: end, 2: end}) == ["c IS NULL", first, first.replace("<=", ">")]
+    assert S.range_predicates("c", {1: 5}) == ["c IS NULL", "c IS NOT NULL"]
+    assert S.range_predicates("c", {}) == ["c IS NULL", "c IS NOT NULL"]
 
 
 def test_any_table_is_republished_with_its_own_columns(spark, tmp_path):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitalflow.functions import json_codec as J
 from vitalflow.operators import report as R
 from vitalflow.schemas import OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
-from vitalflow.sources.table_store import FileTable, write_folder
+from vitalflow.sources.table_store import FileTable, export_in_ranges, write_folder
 from vitalflow.sources.table_store import read_table as read_store
 from vitalflow.sources.tables import read_table, table_path
 from vitalflow.streaming.runs import new_job_dir
@@ -164,16 +164,36 @@ def inspect_topic_text(spark: SparkSession, tables_dir: str,
                        J.decode_text("key").alias("key"), J.decode_text("value").alias("value"))
 
 
+def _exported(spark: SparkSession, tables_dir: str, ranges: int, predicate: str | None = None) -> DataFrame:
+    table = read_store(spark, FileTable(table_path(tables_dir, "covid_data")), predicate=predicate)
+    return export_in_ranges(table.select(*OBSERVATION_COLUMNS), "date", ranges, f"{new_job_dir(spark, 'export')}/covid_data")
+
+
 def export_table_parallel(spark: SparkSession, tables_dir: str, predicate: str | None = None,
                           num_partitions: int = 8) -> DataFrame:
-    """The whole observation table, read once in parallel; a predicate reaches the source.
-
-    The folder's Parquet table is read by file splits. The same call on a JDBC table
-    splits the read into ``num_partitions`` date ranges (see ``table_store.read_table``).
-    """
-    table = FileTable(table_path(tables_dir, "covid_data"))
-    return read_store(spark, table, predicate=predicate, split_column="date",
-                      num_partitions=num_partitions).select(*OBSERVATION_COLUMNS)
+    """The whole observation table, read once and exported in date ranges of even size; a
+    predicate reaches the source."""
+    return _exported(spark, tables_dir, num_partitions, predicate).select(*OBSERVATION_COLUMNS)
+
+
+def export_table_in_ranges(spark: SparkSession, tables_dir: str, ranges: int = 16) -> DataFrame:
+    """Export the observation table in date ranges of even size and list them as written."""
+    exported = _exported(spark, tables_dir, ranges)
+    return exported.groupBy("range_no").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("rows"))
+
+
+EXPORT_RANGES_SQL = """
+WITH days AS (SELECT date, COUNT(*) AS n FROM covid_data GROUP BY date),
+placed AS (
+  SELECT date, n, COALESCE(SUM(n) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b, SUM(n) OVER () AS total
+  FROM days WHERE date IS NOT NULL
+),
+ranged AS (
+  SELECT CAST(1 + 16 * b // total AS INTEGER) AS range_no, date, n FROM placed
+  UNION ALL SELECT 0, date, n FROM days WHERE date IS NULL
+)
+SELECT range_no, MIN(date) AS first_date, MAX(date) AS last_date, CAST(SUM(n) AS BIGINT) AS rows FROM ranged GROUP BY range_no
+"""
 
 
 EXPORT_TABLE_SQL = """

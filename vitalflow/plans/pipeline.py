@@ -24,9 +24,11 @@ available and stops; a drain that does not finish in time is an error.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.functions import csv_cells as C
@@ -44,28 +46,35 @@ REPORT_TOPIC = "covid_new_rate"
 REPORT_TABLE_QUERY = "transform"
 # Landing files may arrive long after files with later names; never age them out.
 LANDING_MAX_FILE_AGE = "36500d"
-# A code point that Unicode reserves from use in text.
-NEVER_IN_TEXT = "\ufdd0"
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines without the first of each file. A task reads its parts of files one after another."""
+    before = None
+    for batch in batches:
+        kept = []
+        for file, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
+            kept.append(start > 0 or (file, start) == before)
+            before = file, start
+        yield pa.RecordBatch.from_arrays([batch.column("line").filter(pa.array(kept, pa.bool_()))], ["line"])
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """The landing folder's data lines as a stream of ``cells``, one file per batch.
 
-    The CSV source leaves out each file's header. It's told to find neither quotes nor
-    separators, so it returns whole lines, which end at ``\\n`` alone, for
-    ``csv_cells`` to split. Lines of nothing but white space are left out.
+    All lines but each file's first are data, also those of nothing but spaces; empty ones
+    aren't. Large files are read in parts by several tasks.
     """
     lines = (
-        spark.readStream.schema("line string")
-        .option("header", "true").option("enforceSchema", "true")
-        .option("lineSep", "\n").option("quote", "").option("sep", NEVER_IN_TEXT)
+        spark.readStream.format("text").option("lineSep", "\n")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("latestFirst", "false")
         .option("maxFileAge", LANDING_MAX_FILE_AGE)
-        .csv(landing_dir)
+        .load(landing_dir)
     )
-    text = lines.select(C.strip_line_end("line").alias("text")).where(F.col("text") != F.lit(""))
+    placed = lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    text = placed.mapInArrow(_without_headers, "line string").select(C.strip_line_end("line").alias("text")).where(F.col("text") != F.lit(""))
     return once(text, C.split_cells("text"), "cells")
 
 
@@ -81,6 +90,12 @@ def ingest(spark: SparkSession, landing_dir: str, topics: Topics, job_dir: str,
     return drain(writer.trigger(availableNow=True).start(), timeout_s)
 
 
+def report_input(messages: DataFrame) -> DataFrame:
+    """The columns that the report reads, decoded from observation messages."""
+    text = messages.select(J.decode_text("key").alias("key"), J.decode_text("value").alias("value"))
+    return J.decode_observations(text, "value", schema=REPORT_INPUT)
+
+
 def report_stream(spark: SparkSession, topics: Topics, max_per_trigger: int | None = None,
                   cutoff: dt.date | str = R.REPORT_CUTOFF) -> DataFrame:
     """The rate report over topic ``covid`` read as a stream from the earliest offset.
@@ -90,9 +105,7 @@ def report_stream(spark: SparkSession, topics: Topics, max_per_trigger: int | No
     """
     messages = read_topic(spark, topics, OBSERVATION_TOPIC, stream=True,
                           max_per_trigger=max_per_trigger)
-    text = messages.select(J.decode_text("key").alias("key"), J.decode_text("value").alias("value"))
-    observations = J.decode_observations(text, "value", schema=REPORT_INPUT)
-    return R.rate_report(observations, cutoff)
+    return R.rate_report(report_input(messages), cutoff)
 
 
 def transform(spark: SparkSession, topics: Topics, table: S.Table, job_dir: str,
@@ -204,6 +217,75 @@ def run_chain(spark: SparkSession, landing_dir: str, topics: Topics, table: S.Ta
     return decode_report_values(S.read_table(spark, printed))
 
 
+class RowsLost(RuntimeError):
+    """Rows were lost, added or altered on their way through the chain."""
+
+
+def _watched(rows: DataFrame, *more: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and their number and a digest that doesn't depend on their order, once they've been written."""
+    seen = Observation()
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
+    return rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.coalesce(digest, F.lit(0)).alias("digest"), *more), seen
+
+
+def _audited_stream(rows: DataFrame, convert: Callable[[DataFrame], DataFrame], write: Callable[[DataFrame, int], bool],
+                    checkpoint: str, timeout_s: float | None, left_out: Column | None = None,
+                    decode: Callable[[DataFrame], DataFrame] | None = None) -> Counter:
+    """Drain a stream and count what came in, was left out and went on."""
+    total = Counter()
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        came, came_in = _watched(batch)
+        decoded, kept_out = _watched(decode(came) if decode else came, F.count_if(F.lit(False) if left_out is None else left_out).alias("left_out"))
+        went, gone_out = _watched(convert(decoded))
+        if not write(went, batch_id):  # delivered again: it's only counted
+            went.write.format("noop").mode("overwrite").save()
+        total.update({"rows_in": came_in.get["rows"], "digest_in": came_in.get["digest"], "left_out": kept_out.get["left_out"],
+                      "rows_out": gone_out.get["rows"], "digest_out": gone_out.get["digest"]})
+
+    drain(rows.writeStream.foreachBatch(pass_on).option("checkpointLocation", checkpoint).trigger(availableNow=True).start(), timeout_s)
+    return total
+
+
+def _check_hops(hops: dict[str, Counter]) -> None:
+    before = None
+    for name, hop in hops.items():
+        if hop["rows_in"] != hop["left_out"] + hop["rows_out"]:
+            raise RowsLost(f"{name} took in {hop['rows_in']} rows, left out {hop['left_out']} and gave out {hop['rows_out']}")
+        if before and (hop["rows_in"], hop["digest_in"]) != (hops[before]["rows_out"], hops[before]["digest_out"]):
+            raise RowsLost(f"{before} gave out {hops[before]['rows_out']} rows, but {name} took in {hop['rows_in']} or others")
+        before = name
+
+
+def run_chain_audited(spark: SparkSession, landing_dir: str, topics: Topics, table: S.Table, job_dir: str,
+                      max_files_per_trigger: int = 32, timeout_s: float | None = None) -> DataFrame:
+    """``run_chain`` in a new job folder, with an account of every row: ``hop``, ``rows_in``, ``left_out``, ``rows_out``.
+
+    Rows are counted and digested while they're written and read, without a further pass. If a
+    hop doesn't take in exactly what the one before gave out, ``RowsLost`` names both.
+    """
+    publish = lambda topic: lambda rows, batch_id: write_topic_batch(rows, topics, topic, source=f"audited_{batch_id}")
+    values = lambda name: read_topic(spark, topics, name, stream=True).select("value")
+    text = lambda rows: rows.select(J.decode_text("value").alias("value"))
+    undated = F.col("date").isNull() | (F.col("date") < F.lit(R.REPORT_CUTOFF))
+    hops = {}
+    hops["ingest"] = _audited_stream(read_landing_stream(spark, landing_dir, max_files_per_trigger), lambda lines: J.to_values(C.type_observations(lines)),
+                                     publish(OBSERVATION_TOPIC), checkpoint_for(job_dir, "ingest"), timeout_s)
+    hops["transform"] = _audited_stream(
+        text(values(OBSERVATION_TOPIC)), R.rate_report, lambda rows, batch_id: S.append_batch(rows, table, REPORT_TABLE_QUERY, batch_id),
+        checkpoint_for(job_dir, "transform"), timeout_s, undated, lambda rows: J.decode_observations(rows, schema=REPORT_INPUT))
+    stored, came_in = _watched(read_report_table(spark, table))
+    sent, gone_out = _watched(J.to_values(stored))
+    write_topic_batch(sent, topics, REPORT_TOPIC)
+    hops["republish"] = Counter(rows_in=came_in.get["rows"], digest_in=came_in.get["digest"], rows_out=gone_out.get["rows"], digest_out=gone_out.get["digest"])
+    printed = S.FileTable(f"{job_dir}/inspected")
+    hops["inspect"] = _audited_stream(text(values(REPORT_TOPIC)), decode_report_values, lambda rows, batch_id: S.append_batch(rows, printed, "inspect", batch_id),
+                                      checkpoint_for(job_dir, f"inspect_{REPORT_TOPIC}"), timeout_s)
+    _check_hops(hops)
+    rows = [(name, hop["rows_in"], hop["left_out"], hop["rows_out"]) for name, hop in hops.items()]
+    return spark.createDataFrame(rows, "hop string, rows_in long, left_out long, rows_out long")
+
+
 def published_observations(spark: SparkSession, topics: Topics) -> DataFrame:
     """Topic ``covid`` as published, decoded by name into the 56 observation columns."""
     return J.decode_observations(read_topic(spark, topics, OBSERVATION_TOPIC, stream=False), "value")

@@ -12,8 +12,8 @@ after a failure adds nothing:
   ledger table. A batch whose pair is already recorded is skipped. The rows never pass
   through the Spark driver: the database copies them with ``INSERT ... SELECT``.
 
-Exports split a JDBC read into parallel ranges of one column. ``range_predicates``
-builds the ranges so that every row, NULLs included, falls in exactly one.
+Exports split a table into ranges of one column that hold about equally many rows, however
+unevenly its values are filled. Every row, NULLs included, falls in exactly one range.
 """
 
 from __future__ import annotations
@@ -21,9 +21,12 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -92,12 +95,11 @@ def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> boo
     raise OSError(f"could not move {staging} to {path}")
 
 
-def append_batch(df: DataFrame, table: Table, query: str, batch_id: int) -> None:
-    """Append one micro-batch so that delivering it again adds nothing."""
+def append_batch(df: DataFrame, table: Table, query: str, batch_id: int) -> bool:
+    """Append one micro-batch so that delivering it again adds nothing; returns whether it was written."""
     if isinstance(table, FileTable):
-        write_once(df, batch_folder(table, query, batch_id))
-        return
-    _jdbc_append_batch(df, table, query, batch_id)
+        return write_once(df, batch_folder(table, query, batch_id))
+    return _jdbc_append_batch(df, table, query, batch_id)
 
 
 def _jdbc_props(table: JdbcTable) -> dict[str, str]:
@@ -119,7 +121,7 @@ def _jdbc_connection(spark: SparkSession, table: JdbcTable):
     return jvm.java.sql.DriverManager.getConnection(table.url, props)
 
 
-def _jdbc_append_batch(df: DataFrame, table: JdbcTable, query: str, batch_id: int) -> None:
+def _jdbc_append_batch(df: DataFrame, table: JdbcTable, query: str, batch_id: int) -> bool:
     spark = df.sparkSession
     props = _jdbc_props(table)
     conn = _jdbc_connection(spark, table)
@@ -137,7 +139,7 @@ def _jdbc_append_batch(df: DataFrame, table: JdbcTable, query: str, batch_id: in
         rs = check.executeQuery()
         rs.next()
         if rs.getLong(1) > 0:
-            return
+            return False
         staging = f"{table.table}_stage_{_safe(query)}_{batch_id}"
         df.write.jdbc(table.url, staging, mode="overwrite", properties=props)
         df.limit(0).write.jdbc(table.url, table.table, mode="append", properties=props)
@@ -150,6 +152,7 @@ def _jdbc_append_batch(df: DataFrame, table: JdbcTable, query: str, batch_id: in
         conn.commit()
         conn.setAutoCommit(True)
         stmt.executeUpdate(f"DROP TABLE {staging}")
+        return True
     finally:
         conn.close()
 
@@ -168,28 +171,47 @@ def _literal(value) -> str:
     return str(value)
 
 
-def range_predicates(column: str, lower, upper, n: int) -> list[str]:
-    """``n`` predicates that split ``column`` into ranges covering every row exactly once.
+def even_ranges(counts: Iterable[tuple[Any, int]], ranges: int) -> dict[int, Any]:
+    """The last value of each range, by the range's number, from 1.
+
+    ``counts`` has each value with its rows. A value belongs to the range that its first row falls
+    in when all rows are dealt out evenly, so a range holds less than its share and the rows of
+    its last value. Numbers without values are left out; NULLs count for nothing.
+    """
+    known = sorted((v, n) for v, n in counts if v is not None)
+    total, before, last = sum(n for _, n in known), 0, {}
+    for value, rows in known:
+        last[1 + ranges * before // total] = value
+        before += rows
+    return last
+
+
+def range_predicates(column: str, last: dict[int, Any]) -> list[str]:
+    """SQL predicates for the ranges of ``even_ranges``, and one for NULLs. The first and the last
+    range are open, so that values added since the count are read as well."""
+    ends = [_literal(last[number]) for number in sorted(last)][:-1]
+    edges = [None, *ends, None]
+    sides = [[f"{column} > {low}"] * (low is not None) + [f"{column} <= {high}"] * (high is not None) for low, high in zip(edges, edges[1:])]
+    return [f"{column} IS NULL", *(" AND ".join(side) or f"{column} IS NOT NULL" for side in sides)]
+
+
+def range_number(column: str, last: dict[int, Any]) -> Column:
+    """The number of each row's range; 0 for NULLs."""
+    number = F.lit(max(last, default=1))
+    for n in sorted(last, reverse=True)[1:]:
+        number = F.when(F.col(column) <= F.lit(last[n]), n).otherwise(number)
+    return F.when(F.col(column).isNull(), 0).otherwise(number)
+
+
+def export_in_ranges(table: DataFrame, column: str, ranges: int, out_dir: str) -> DataFrame:
+    """Write each range of ``table`` to its own folder ``range_no=<n>`` and read all back.
 
-    The first range also takes NULLs and everything below ``lower``; the last takes
-    everything from its start up. Bounds may be numbers, decimals, dates or timestamps.
+    The driver gets one row per distinct value of ``column``, so take one with few, such as days.
     """
-    if n <= 1 or lower is None or upper is None or upper <= lower:
-        return ["1 = 1"]
-    if isinstance(lower, dt.datetime):
-        cuts = sorted({lower + (upper - lower) * i / n for i in range(1, n)} - {lower})
-    elif isinstance(lower, dt.date):
-        span = (upper - lower).days
-        cuts = sorted({lower + dt.timedelta(days=span * i // n) for i in range(1, n)} - {lower})
-    else:
-        cuts = sorted({lower + (upper - lower) * i / n for i in range(1, n)})
-    if not cuts:
-        return ["1 = 1"]
-    preds = [f"{column} < {_literal(cuts[0])} OR {column} IS NULL"]
-    for lo, hi in zip(cuts, cuts[1:]):
-        preds.append(f"{column} >= {_literal(lo)} AND {column} < {_literal(hi)}")
-    preds.append(f"{column} >= {_literal(cuts[-1])}")
-    return preds
+    counts = [tuple(r) for r in table.groupBy(column).count().collect()]
+    write_folder(table.withColumn("range_no", range_number(column, even_ranges(counts, ranges))), out_dir, partition_by="range_no")
+    schema = T.StructType([*table.schema, T.StructField("range_no", T.IntegerType())])
+    return table.sparkSession.read.schema(schema).parquet(out_dir)
 
 
 def read_table(spark: SparkSession, table: Table, schema: T.StructType | None = None,
@@ -197,8 +219,8 @@ def read_table(spark: SparkSession, table: Table, schema: T.StructType | None =
                num_partitions: int = 1) -> DataFrame:
     """Scan a whole table once, optionally with a row predicate pushed into the source.
 
-    A JDBC read with ``split_column`` runs as ``num_partitions`` parallel range queries;
-    the bounds come from one ``MIN``/``MAX`` query. A file table is read in parallel by
+    A JDBC read with ``split_column`` runs as ``num_partitions`` parallel range queries of about
+    equally many rows, and one for NULLs; one query counts the rows of each value before. A file table is read in parallel by
     file splits, and the predicate reaches the Parquet reader as a pushed filter.
     """
     if isinstance(table, FileTable):
@@ -215,11 +237,11 @@ def read_table(spark: SparkSession, table: Table, schema: T.StructType | None =
             f"(SELECT * FROM {table.table} WHERE {predicate}) t"
         return spark.read.jdbc(table.url, source, properties=props)
     kept = f" WHERE {predicate}" if predicate else ""
-    bounds = spark.read.jdbc(
+    counts = spark.read.jdbc(
         table.url,
-        f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table.table}{kept}) b",
-        properties=props).first()
-    preds = range_predicates(split_column, bounds["lo"], bounds["hi"], num_partitions)
+        f"(SELECT {split_column} AS v, COUNT(*) AS n FROM {table.table}{kept} GROUP BY {split_column}) c",
+        properties=props).collect()
+    preds = range_predicates(split_column, even_ranges([(r["v"], r["n"]) for r in counts], num_partitions))
     if predicate:
         preds = [f"({p}) AND ({predicate})" for p in preds]
     return spark.read.jdbc(table.url, table.table, predicates=preds, properties=props)

@@ -137,22 +137,22 @@ def next_sequence(spark: SparkSession, topics: FileTopics, topic: str) -> int:
 
 
 def write_topic_batch(df: DataFrame, topics: Topics, topic: str,
-                      sequence: int | None = None, source: str | None = None) -> None:
+                      sequence: int | None = None, source: str | None = None) -> bool:
     """Publish a bounded frame of ``value`` (and optional ``key``) rows to ``topic``.
 
     For file topics ``sequence`` names the segment; by default it is the next free
     segment number, so later publishes get larger offsets and never replace earlier ones.
     A ``source`` names what is published, such as one micro-batch of one query; a file
-    topic takes it once.
+    topic takes it once. Returns whether the rows were written.
     """
     if isinstance(topics, KafkaTopics):
         cols = [c for c in ("key", "value") if c in df.columns]
         topics.with_options(df.select(*cols).write.format("kafka")).option("topic", topic).save()
-        return
+        return True
     if source and any(n[17:] == source for n in _segments(df.sparkSession, topics, topic)):
-        return
+        return False
     seq = next_sequence(df.sparkSession, topics, topic) if sequence is None else sequence
-    write_once(to_records(df, topic, seq), _segment_path(topics, topic, seq, source))
+    return write_once(to_records(df, topic, seq), _segment_path(topics, topic, seq, source))
 
 
 def write_topic_stream(df: DataFrame, topics: Topics, topic: str,
