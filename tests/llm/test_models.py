@@ -73,8 +73,7 @@ def test_pairwise_quality_orders_unseen_texts(spark):
     bad = [" ".join(f"{w}***" for w in prose(i, 80).split()) for i in range(60, 80)]
     docs = documents(spark, good + bad + [None, ""])
     labels = spark.createDataFrame([(i, int(i < 60)) for i in range(0, 80, 2)] + [(1000, 1), (None, 0), (3, None)], "doc_id long, quality int")
-    model = pairwise_quality.fit(docs, labels)
-    rows = {r["doc_id"]: r for r in pairwise_quality.score_quality(docs, model).collect()}
+    rows = {r["doc_id"]: r for r in pairwise_quality.score_quality(docs.selectExpr("*", "'x' AS Score", "7 AS raw"), labels).collect()}
     assert all(rows[i]["predicted"] == int(i < 60) for i in range(80))
     assert all(0 <= r["score"] <= 1 for r in rows.values()) and len(rows) == 82
 
@@ -83,15 +82,17 @@ def test_quality_threshold_covers_all_labelled_rows(spark):
     texts = [" ".join(f"{w}***" if k < i % 40 else w for k, w in enumerate(prose(i, 40).split())) for i in range(90)]
     docs, kinds = documents(spark, texts), np.array([int(i % 40 < 25) for i in range(90)])
     labels = spark.createDataFrame(list(enumerate(kinds.tolist())), "doc_id long, quality int")
-    model = pairwise_quality.fit(docs, labels, most_rows=12)
-    scores = np.array([pairwise_quality.features(t) for t in texts]) @ np.array(model.weights)
-    assert any(model.weights)
-    assert model.threshold == pytest.approx(np.quantile(scores, 1 - kinds.mean(), method="midpoint"))
+    weights = pairwise_quality.fit(docs, labels, most_rows=12)
+    scores = np.array([pairwise_quality.features(t) for t in texts]) @ np.array(weights)
+    assert any(weights)
+    cutoff = np.quantile(scores, 1 - kinds.mean(), method="midpoint")
+    for r in pairwise_quality.score_quality(docs, labels, most_rows=12).collect():
+        assert r["score"] == pytest.approx(1 / (1 + 3 / 7 * math.exp(cutoff - scores[r["doc_id"]])))
 
 
 def test_classifiers_without_labels_still_score(spark):
     docs, none = documents(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert pairwise_quality.score_quality(docs, pairwise_quality.fit(docs, none)).count() == 2
+    assert pairwise_quality.score_quality(docs, none).count() == 2
     assert [r["predicted"] for r in toxicity.score_toxicity(docs, toxicity.fit(docs, none)).collect()] == [0, 0]
 
 

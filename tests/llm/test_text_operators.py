@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -60,12 +61,23 @@ def test_encoding_round_trip(spark):
         assert row["raw"] == (row["text"] or "").encode()
 
 
-def test_cut_texts_encode_like_whole_ones():
-    codec = byte_bpe.encoding(byte_bpe.read_ranks(tokenizer("byte_bpe_multi_50k.tiktoken")))
+def test_cut_texts_encode_like_whole_ones(monkeypatch):
+    """White space of any kind is cut out where it's long; here that's three characters."""
+    monkeypatch.setattr(byte_bpe, "_LONG_SPACE", re.compile(byte_bpe._LONG_SPACE.pattern.replace("10000", "3")))
+    ranks = byte_bpe.read_ranks(tokenizer("byte_bpe_multi_50k.tiktoken"))
     draw = random.Random(3)
-    for _ in range(2000):
-        text = "".join(draw.choice("ab1 '\n\t é漢_!.") for _ in range(draw.randrange(30)))
-        assert byte_bpe.encode_text(codec, text, 3) == byte_bpe.encode_text(codec, text)
+    for _ in range(4000):
+        text = "".join(draw.choice("ab1 '\n\t é漢_!.  \n\x1c\u3000\x85") for _ in range(draw.randrange(30)))
+        whole = byte_bpe.encoding(ranks).encode_ordinary(text)
+        assert np.frombuffer(byte_bpe.encode_text(ranks, text, 3), "<u4").tolist() == whole
+
+
+@pytest.mark.parametrize("text", [" ", "\n", "a", " \n", "\u3000"])
+def test_very_long_runs_encode_and_decode(text):
+    ranks = byte_bpe.read_ranks(tokenizer("byte_bpe_multi_50k.tiktoken"))
+    for long in (text * 1_500_000, f"a {text * 1_500_000}b"):
+        ids = np.frombuffer(byte_bpe.encode_text(ranks, long), "<u4").tolist()
+        assert byte_bpe.encoding(ranks).decode_bytes(ids) == long.encode()
 
 
 def test_token_counts_match_the_library(spark):
@@ -77,18 +89,39 @@ def test_token_counts_match_the_library(spark):
         assert row["n"] == len(library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids)
 
 
-def test_repeated_passages_match_a_plain_search(spark):
-    texts = odd_texts()
+def plain_repeats(texts: list[str | None]) -> list[tuple[list[bytes], set[int]]]:
+    """The words of each text, and the places of those that an earlier text has."""
     words = [(t or "").encode().split() for t in texts]
     first: dict[tuple, int] = {}
     for i, w in enumerate(words):
         for k in range(len(w) - 12):
             first.setdefault(tuple(w[k : k + 13]), i)
-    for row in substring_dedup.drop_repeats(documents(spark, texts, extra=True).drop("places")).collect():
-        w = words[row["doc_id"]]
-        gone = {k + j for k in range(len(w) - 12) if first[tuple(w[k : k + 13])] < row["doc_id"] for j in range(13)}
+    return [(w, {k + j for k in range(len(w) - 12) if first[tuple(w[k : k + 13])] < i for j in range(13)}) for i, w in enumerate(words)]
+
+
+@pytest.mark.parametrize("block", [1, 5_000, 1 << 20])
+def test_repeated_passages_match_a_plain_search(spark, monkeypatch, block):
+    """Whether texts share a block or not; one 5-word phrase is in every second text among other words."""
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block)
+    phrase, shared = "of the people by the", prose(900, 30)
+    texts = odd_texts() + [f"{prose(i, 20, 50)} {phrase if i % 2 else ''} {prose(i + 99, 20, 50)} {shared if i % 5 == 0 else ''}" for i in range(100, 160)]
+    wanted = plain_repeats(texts)
+    docs = documents(spark, texts, extra=True).selectExpr("*", "9 AS result", "8 AS n_words", "7 AS block").repartition(3)
+    rows = substring_dedup.drop_repeats(docs).collect()
+    assert len(rows) == len(texts) and rows[0]["result"] == 9 and rows[0]["block"] == 7
+    for row in rows:
+        w, gone = wanted[row["doc_id"]]
         assert row["kept_text"].encode() == b" ".join(x for k, x in enumerate(w) if k not in gone)
         assert (row["n_words"], row["n_removed"]) == (len(w), len(gone))
+        assert all(r["stop"] - r["start"] >= 13 for r in row["repeats"])
+        assert {k for r in row["repeats"] for k in range(r["start"], r["stop"])} == gone
+        assert all(a["stop"] < b["start"] for a, b in zip(row["repeats"], row["repeats"][1:]))
+
+
+def test_rows_without_or_with_equal_ids_repeat_nothing(spark):
+    text = prose(1, 40)
+    docs = spark.createDataFrame([(None, text), (5, text), (5, text), (None, text), (6, text)], "doc_id long, text string")
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in substring_dedup.drop_repeats(docs).collect()) == [(0, 0), (0, 0), (5, 0), (5, 0), (6, 40)]
 
 
 def test_similar_groups_match_all_pairs(spark):

@@ -23,9 +23,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters after which a long text is cut at the next safe boundary.
 PIECE_CHARS = 1 << 16
 
+#: White space as the split pattern takes it; Python's own ``\\s`` has four characters more.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 # No match of the split pattern reaches from a visible character into white space, and
 # none looks back, so a cut between the two leaves every match as it is.
-_BOUNDARY = re.compile(r"(?<=\S)(?=\s)")
+_BOUNDARY = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
+
+# A long run of white space is one match, up to the last character before a visible one. The
+# library can't find such a match in very long runs, so they are cut out for it.
+_LONG_SPACE = re.compile(rf"[{_SPACE}]{{10000,}}(?=[{_SPACE}]|\Z)")
+_ALL_AS_ONE = r"[\s\S]+"
 
 
 def read_ranks(path: str) -> bytes:
@@ -34,7 +42,7 @@ def read_ranks(path: str) -> bytes:
         return lines.read()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
@@ -53,8 +61,15 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(codec: tiktoken.Encoding, text: str, size: int = PIECE_CHARS) -> bytes:
-    return b"".join(np.array(codec.encode_ordinary(piece), dtype="<u4").tobytes() for piece in pieces(text, size))
+def encode_text(ranks: bytes, text: str, size: int = PIECE_CHARS) -> bytes:
+    """The packed token ids of a whole text."""
+    found, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        found += [encoding(ranks).encode_ordinary(p) for p in pieces(text[start : run.start()], size)]
+        found.append(encoding(ranks, _ALL_AS_ONE).encode_ordinary(run[0]))
+        start = run.end()
+    found += [encoding(ranks).encode_ordinary(p) for p in pieces(text[start:], size)]
+    return b"".join(np.array(ids, dtype="<u4").tobytes() for ids in found)
 
 
 def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
@@ -67,8 +82,7 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        codec = encoding(ranks.value)
-        return pa.array((encode_text(codec, t.as_py() or "") for t in texts), pa.binary())
+        return pa.array((encode_text(ranks.value, t.as_py() or "") for t in texts), pa.binary())
 
     return ids(text)
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalflow.llm.labelled_rows import labelled_rows, labelled_sample
+from vitalflow.llm.labelled_rows import known_labels, labelled_sample
+from vitalflow.llm.shared_tables import written
 
 #: The score at and above which a document counts as good.
 GOOD = 0.7
@@ -63,21 +63,13 @@ def text_features(text: Column) -> Column:
     return measured(text)
 
 
-def raw_score(features: Column, weights: tuple[float, ...], start: float = 0.0) -> Column:
-    return sum((F.get(features, F.lit(i)) * w for i, w in enumerate(weights)), F.lit(start))
+def raw_score(features: Column, weights: tuple[float, ...]) -> Column:
+    return sum((F.get(features, F.lit(i)) * w for i, w in enumerate(weights)), F.lit(0.0))
 
 
-@dataclass(frozen=True)
-class PairwiseModel:
-    """``weights`` of the features, and the raw score that stands for ``GOOD``."""
-
-    weights: tuple[float, ...]
-    threshold: float
-
-    def score(self, features: Column) -> Column:
-        """From 0 to 1, higher for better texts; ``GOOD`` at the threshold."""
-        raw = raw_score(features, self.weights, -self.threshold)
-        return 1 / (1 + F.exp(-(raw + math.log(GOOD / (1 - GOOD)))))
+def calibrated(raw: Column, cutoff: float) -> Column:
+    """A score from 0 to 1, higher for better texts; ``GOOD`` at the cutoff."""
+    return F.when(raw == cutoff, GOOD).otherwise(1 / (1 + F.exp(-(raw - cutoff + math.log(GOOD / (1 - GOOD))))))
 
 
 def fit_pairs(values: np.ndarray, labels: np.ndarray, pairs: int = 60_000, penalty: float = 1e-4, steps: int = 30, seed: int = 11) -> tuple[float, ...]:
@@ -102,8 +94,8 @@ def fit_pairs(values: np.ndarray, labels: np.ndarray, pairs: int = 60_000, penal
     return tuple(map(float, w))
 
 
-def threshold(rows: DataFrame, weights: tuple[float, ...]) -> float:
-    """The score below which as many of the labelled ``rows`` lie as are bad, midway to the next.
+def threshold(rows: DataFrame) -> float:
+    """The raw score below which as many of ``rows`` (``raw``, ``label``) lie as are bad, midway to the next.
 
     It's exact up to 100,000 rows, and off by one rank in 100,000 beyond.
     """
@@ -111,21 +103,31 @@ def threshold(rows: DataFrame, weights: tuple[float, ...]) -> float:
     if not 0 < good < n:
         return 0.0
     around = [(n - good - 0.5) / n, (n - good + 0.5) / n]
-    raw = rows.select(raw_score(text_features(F.col("text")), weights).alias("raw"))
-    return sum(raw.agg(F.percentile_approx("raw", around, 100_000)).first()[0]) / 2
+    return sum(rows.agg(F.percentile_approx("raw", around, 100_000)).first()[0]) / 2
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", most_rows: int = 20_000) -> PairwiseModel:
-    """Learns weights from at most ``most_rows`` labelled rows of ``docs``, whose features come to
-    the driver, and the threshold from all labelled rows."""
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", most_rows: int = 20_000) -> tuple[float, ...]:
+    """The weights, learned from at most ``most_rows`` labelled rows of ``docs``, whose features
+    come to the driver."""
     rows = labelled_sample(docs, labels, label, most_rows).select(text_features(F.col("text")).alias("x"), "label").toPandas()
     width = len(features(None))
     values = np.stack(rows["x"]) if len(rows) else np.zeros((0, width))
-    weights = fit_pairs(values, rows["label"].to_numpy())
-    return PairwiseModel(weights, threshold(labelled_rows(docs, labels, label), weights) if any(weights) else 0.0)
+    return fit_pairs(values, rows["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: PairwiseModel) -> DataFrame:
-    """``docs`` with ``score`` and ``predicted``. Null texts score like empty ones."""
-    scored = docs.withColumn("score", model.score(text_features(F.col("text"))))
-    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, label: str = "quality", most_rows: int = 20_000) -> DataFrame:
+    """``docs`` without ``text``, with ``score`` (0 to 1, higher for better texts) and ``predicted`` (1 from ``GOOD`` up).
+
+    Labels count only where ``learn_from`` holds. Each text is measured once; the threshold then comes
+    from the scores of all labelled rows. Null texts score like empty ones, repeated rows alike, and input
+    columns named score or predicted give way. Without labels of both kinds every score is ``GOOD``.
+    """
+    usable = F.lit(True) if learn_from is None else learn_from
+    weights = fit(docs.where(usable), labels, label, most_rows)
+    others = [c for c in docs.columns if c.lower() not in ("text", "score", "predicted")]
+    raw = F.struct(raw_score(text_features(F.col("text")), weights).alias("raw"), usable.alias("learned"))
+    scored = written(docs.select(F.struct(*others).alias("row"), raw.alias("found")), "quality-scores")
+    learned = scored.where("found.learned").select("row.doc_id", "found.raw")
+    cutoff = threshold(learned.join(known_labels(labels, label), "doc_id")) if any(weights) else 0.0
+    score = calibrated(F.col("found.raw"), cutoff)
+    return scored.select("row.*", score.alias("score"), (score >= GOOD).cast("int").alias("predicted"))

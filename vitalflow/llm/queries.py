@@ -33,8 +33,7 @@ def adaptive_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pairwise_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A learned quality score for every document; a quarter of the ids is held out of learning."""
     docs, held_out = _table(spark, sf_dir, "documents"), fold(F.col("doc_id"), 4) == 2
-    model = pairwise_quality.fit(docs.where(~held_out), _table(spark, sf_dir, "labels"))
-    return pairwise_quality.score_quality(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+    return pairwise_quality.score_quality(docs.select("doc_id", "text", held_out.alias("held_out")), _table(spark, sf_dir, "labels"), ~F.col("held_out"))
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, ranks: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
