@@ -35,10 +35,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without such a passage stay as they are, spacing included.
     """
-    cut = substring_dedup.drop_repeats(docs)
+    carried = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    cut = substring_dedup.drop_repeats(docs.select("doc_id", "text", carried))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cut.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
+    return cut.select(*(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
