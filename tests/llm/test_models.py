@@ -52,8 +52,41 @@ def test_stretches_of_a_text_score_like_the_whole(spark, monkeypatch):
     assert np.allclose(trie.score(odd_texts()), whole)
 
 
-def test_contexts_outside_the_trie_count_as_well(spark):
+def plain_score(text: str, counts: dict[bytes, Counter], order: int) -> float:
+    """Prediction by partial matching as it's usually told: escape to shorter contexts, without
+    the bytes that longer ones have ruled out."""
+    def chance(byte: int, context: bytes, ruled_out: set[int]) -> float:
+        seen = {b: n for b, n in counts[context].items() if b not in ruled_out}
+        total = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return seen[byte] / total
+        escape = len(seen) / total if seen else 1.0
+        return escape * (chance(byte, context[1:], ruled_out | seen.keys()) if context else 1 / (256 - len(ruled_out | seen.keys())))
+
+    raw = b"\xff" * order + text.encode() + b"\xff"
+    return sum(math.log10(chance(raw[i], next(raw[k:i] for k in range(i - order, i + 1) if raw[k:i] in counts), set())) for i in range(order, len(raw)))
+
+
+def test_scores_match_a_plain_model(spark):
+    texts = [t for t in odd_texts() if len(t or "") < 2000] + ["zqx wvu 1999"]
+    docs = documents(spark, texts).select("doc_id", "text")
+    training, order, counts = docs.where("doc_id % 3 > 0"), ppm_scoring.ORDER, {}
+    for i, t in enumerate(texts):
+        raw = b"\xff" * order + (t or "").encode() + b"\xff"
+        for at in range(order, len(raw)) if i % 3 else ():
+            for k in range(order + 1):
+                counts.setdefault(raw[at - k : at], Counter())[raw[at]] += 1
+    trie = ppm_scoring.learn(training, states=300)
+    scanned = written(ppm_scoring.scan_texts(docs, trie).drop("text"), "scanned")
+    for row in ppm_scoring.complete_scores(scanned, trie).collect():
+        assert row["score"] == pytest.approx(plain_score(texts[row["doc_id"]] or "", counts, order), rel=1e-5)
+
+
+@pytest.mark.parametrize("in_deal", [1 << 20, 4])
+def test_contexts_outside_the_trie_count_as_well(spark, monkeypatch, in_deal):
     """However small the trie, the scores are those of a trie that has every context."""
+    monkeypatch.setattr(ppm_scoring, "TEXTS_IN_DEAL", in_deal)
+    monkeypatch.setattr(ppm_scoring, "GROUPS", 3)
     texts = odd_texts() + [prose(i, 60) for i in range(20, 40)] + ["zqx wvu 1999", "w1w2w3 é漢"]
     docs = documents(spark, texts).select("doc_id", "text")
     training = docs.where("doc_id % 3 > 0")

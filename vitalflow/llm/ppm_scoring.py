@@ -34,8 +34,11 @@ END = 0xFF
 #: Bytes counted at once, and bytes of a text scored in a row.
 COUNTED_BYTES, STRETCH = 1 << 22, 1 << 11
 
-#: Groups of contexts for each shuffle partition, and bytes of a group's texts looked up at once.
-GROUPS_PER_PARTITION, LOOKED_UP_BYTES = 8, 1 << 24
+#: Contexts outside the trie lie in so many groups at least, and a group has about so many counts.
+GROUPS, COUNTS_IN_GROUP = 8, 1 << 22
+
+#: Texts that meet one copy of a group, and bytes of them that are looked up at once.
+TEXTS_IN_DEAL, LOOKED_UP_BYTES = 1 << 20, 1 << 24
 
 _DEALT = "bucket int, of_text boolean, keys binary, figures binary"
 
@@ -73,7 +76,8 @@ class ContextTrie:
 
     ``seen`` tells which bytes were counted after a state's context, ``lengths`` how long that
     is. ``counts`` are what the trie was built from; only they are pickled, being a tenth of its
-    size. ``table`` has the counts of all contexts, those outside the trie included.
+    size. ``table`` has the counts of all contexts, those outside the trie included, and
+    ``frequent`` lists the ones in the trie.
     """
 
     order: int
@@ -83,6 +87,7 @@ class ContextTrie:
     lengths: np.ndarray
     counts: tuple[np.ndarray, ...]
     table: DataFrame | None = None
+    frequent: DataFrame | None = None
 
     def __reduce__(self) -> tuple:
         return build_trie, (*self.counts, self.order)
@@ -239,12 +244,13 @@ def learn(texts: DataFrame, text: str = "text", order: int = ORDER, states: int
     counted = written(counted, "byte-contexts")
     # A context is never more frequent than its parts, which are shorter: they come first.
     kept = counted.groupBy("size", "context").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "size", "context").limit(states).drop("all")
+    kept = written(kept, "frequent-contexts")
     rows = counted.join(F.broadcast(kept), ["size", "context"]).select("size", "context", "symbol", "n").toArrow()
-    return replace(build_trie(*(rows.column(c).to_numpy() for c in ("size", "context", "symbol", "n")), order), table=counted)
+    return replace(build_trie(*(rows.column(c).to_numpy() for c in ("size", "context", "symbol", "n")), order), table=counted, frequent=kept)
 
 
-def other_contexts(counted: DataFrame) -> DataFrame:
-    """For each byte seen after a context: size, context, symbol, its log10 probability ``cost``, and two steps.
+def other_contexts(counted: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each byte seen after a context that isn't ``frequent``: size, context, symbol, its log10 probability ``cost``, and two steps.
 
     A byte not seen after the context has the probability that the next shorter context gives it,
     changed by ``step_seen`` if it was seen after that one and by ``step_new`` if not.
@@ -255,6 +261,7 @@ def other_contexts(counted: DataFrame) -> DataFrame:
     totals = counted.groupBy("size", "context").agg(F.sum("n").alias("all_above"), F.count("*").alias("kinds_above"))
     contexts = (
         counted.where("size > 0")
+        .join(F.broadcast(frequent), ["size", "context"], "left_anti")
         .select("size", "context", shorter, "symbol", "n")
         .join(above, ["size", "shorter", "symbol"])
         .groupBy("size", "context", "shorter")
@@ -301,7 +308,9 @@ def complete_scores(scanned: DataFrame, trie: ContextTrie, output: str = "score"
     numbers stay. They are dropped here.
     """
     shipped = trie.shipped
-    buckets = GROUPS_PER_PARTITION * int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(GROUPS, -(-trie.table.count() // COUNTS_IN_GROUP))
+    # Many texts are dealt to several tasks by group, each with a copy of the group's contexts.
+    deals = min(-(-scanned.count() // TEXTS_IN_DEAL), -(-int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)) or 1
 
     def deal_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shipped.value
@@ -346,9 +355,11 @@ def complete_scores(scanned: DataFrame, trie: ContextTrie, output: str = "score"
                 gains = np.bincount(text, shipped.value.gains(*table, grams)[where])
                 yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(gains)], ["text_number", "gain"])
 
-    contexts = other_contexts(trie.table).mapInArrow(deal_contexts, _DEALT)
+    contexts = other_contexts(trie.table, trie.frequent).mapInArrow(deal_contexts, _DEALT)
     texts = scanned.select("text_number", F.col(output)["unsettled"].alias("grams")).mapInArrow(deal_texts, _DEALT)
-    met = contexts.union(texts).repartition("bucket").sortWithinPartitions("of_text").mapInArrow(meet, "text_number long, gain double")
+    copies = contexts.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))
+    one_deal = texts.withColumn("deal", F.pmod(F.xxhash64("figures"), F.lit(deals)).cast("int"))
+    met = copies.union(one_deal).repartition("bucket", "deal").drop("deal").sortWithinPartitions("of_text").mapInArrow(meet, "text_number long, gain double")
     gains = met.groupBy("text_number").agg(F.sum("gain").alias("gain"))
     score = (F.col(output)["known"] + F.coalesce("gain", F.lit(0.0))).alias(output)
     kept = [score if c == output else F.col(c) for c in scanned.columns if c != "text_number"]
