@@ -65,13 +65,17 @@ class Windows:
     def extend(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Around ``shared`` anchors: the windows that a smaller id of this block has, which are
         repeats, and those still to be compared with other blocks. Both are indexes."""
-        near = np.flatnonzero(np.isin(self.keys, shared))
+        near = np.flatnonzero(np.isin(_short(self.keys), shared))
         order = near[np.lexsort((self.owner[near], self.keys[near], self.hashes[near]))]
         first = _first_owner(self.owner[order], self.hashes[order], self.keys[order])
         late = self.owner[order] > first
         return np.sort(order[late]), np.sort(order[~late])
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.uint32)
+
+
 def _first_owner(owner: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     """The first owner in each run of equal keys, for all of the run; rows are sorted by both."""
     new = np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0))[: len(owner)]
@@ -106,7 +110,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), BLOCK_BYTES):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))) as out:
                     out.write_batch(batch.slice(part.start, part.stop - part.start))
                 yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
                 block += 1
@@ -115,7 +119,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 def _shared_anchors(blocks: DataFrame, buckets: int) -> DataFrame:
-    """For each block the keys of its anchors that several documents have: ``block``, ``shared``."""
+    """For each block the keys of its anchors that several documents have: ``block``, ``shared``.
+
+    Half of a key's bits go along. A chance match only has some windows compared in vain.
+    """
     kind = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("several", pa.binary())])
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,10 +130,10 @@ def _shared_anchors(blocks: DataFrame, buckets: int) -> DataFrame:
             for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
                 found = _read(rows.as_py())
                 keys, several = Windows(found.column("doc_id"), found.column("text")).anchors()
-                yield _rows([(b, block, keys[part].tobytes(), several[part].tobytes()) for b, part in _dealt(((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64))], kind)
+                yield _rows([(b, block, _short(keys[part]).tobytes(), several[part].tobytes()) for b, part in _dealt(((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64))], kind)
 
     def join(group: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
+        keys = [np.frombuffer(k, np.uint32) for k in group["keys"].to_pylist()]
         several = np.frombuffer(b"".join(group["several"].to_pylist()), bool)
         _, key, blocks_with = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
         shared = (blocks_with > 1) | (np.bincount(key, several) > 0)
@@ -146,12 +153,12 @@ def _repeated_windows(blocks: DataFrame, shared: DataFrame, buckets: int) -> Dat
             for block, rows, keys in zip(batch.column("block").to_pylist(), batch.column("rows"), batch.column("shared").to_pylist()):
                 found = _read(rows.as_py())
                 w = Windows(found.column("doc_id"), found.column("text"))
-                late, other = w.extend(np.frombuffer(b"".join(keys), np.uint64))
+                late, other = w.extend(np.frombuffer(b"".join(keys), np.uint32))
                 out = [(-1, block, _spans(w.places[late]), b"", b"", b"")] if len(late) else []
                 for b, part in _dealt(((w.hashes[other] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)):
                     own = other[part]
                     # Ids as differences compress well; a part of the anchor's key makes chance matches of hashes rarer still.
-                    out.append((b, block, w.places[own].astype(np.int32).tobytes(), w.hashes[own].tobytes(), w.keys[own].astype(np.uint32).tobytes(), np.diff(w.owner[own], prepend=np.int64(0)).tobytes()))
+                    out.append((b, block, w.places[own].astype(np.int32).tobytes(), w.hashes[own].tobytes(), w.keys[own].astype(np.uint16).tobytes(), np.diff(w.owner[own], prepend=np.int64(0)).tobytes()))
                 yield _rows(out, kind)
 
     def compare(group: pa.Table) -> pa.Table:
@@ -159,7 +166,7 @@ def _repeated_windows(blocks: DataFrame, shared: DataFrame, buckets: int) -> Dat
             return group.select(["block", "places"]).rename_columns(["block", "spans"])
         read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
         owners = np.concatenate([np.cumsum(np.frombuffer(o, np.int64)) for o in group["owners"].to_pylist()])
-        hashes, checks, places = read("hashes", np.uint64), read("checks", np.uint32), read("places", np.int32)
+        hashes, checks, places = read("hashes", np.uint64), read("checks", np.uint16), read("places", np.int32)
         order = np.lexsort((owners, checks, hashes))
         late = np.zeros(len(order), bool)
         late[order] = owners[order] > _first_owner(owners[order], hashes[order], checks[order])
