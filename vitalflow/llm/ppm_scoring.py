@@ -35,7 +35,7 @@ END = 0xFF
 COUNTED_BYTES, STRETCH = 1 << 22, 1 << 11
 
 #: Contexts outside the trie lie in so many groups at least, and a group has about so many counts.
-GROUPS, COUNTS_IN_GROUP = 8, 1 << 22
+GROUPS, COUNTS_IN_GROUP = 64, 1 << 22
 
 #: Texts that meet one copy of a group, and bytes of them that are looked up at once.
 TEXTS_IN_DEAL, LOOKED_UP_BYTES = 1 << 20, 1 << 24
@@ -359,7 +359,7 @@ def complete_scores(scanned: DataFrame, trie: ContextTrie, output: str = "score"
     texts = scanned.select("text_number", F.col(output)["unsettled"].alias("grams")).mapInArrow(deal_texts, _DEALT)
     copies = contexts.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))
     one_deal = texts.withColumn("deal", F.pmod(F.xxhash64("figures"), F.lit(deals)).cast("int"))
-    met = copies.union(one_deal).repartition("bucket", "deal").drop("deal").sortWithinPartitions("of_text").mapInArrow(meet, "text_number long, gain double")
+    met = copies.union(one_deal).repartition(buckets * deals, "bucket", "deal").drop("deal").sortWithinPartitions("of_text").mapInArrow(meet, "text_number long, gain double")
     gains = met.groupBy("text_number").agg(F.sum("gain").alias("gain"))
     score = (F.col(output)["known"] + F.coalesce("gain", F.lit(0.0))).alias(output)
     kept = [score if c == output else F.col(c) for c in scanned.columns if c != "text_number"]
