@@ -9,27 +9,41 @@ than the current stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.functions.evaluation import once
 from vitalflow.llm import byte_bpe, quality_rules, shingle_join, source_mix, substring_dedup
-from vitalflow.llm.shared_tables import written
+from vitalflow.llm.shared_tables import stage, written
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
+def _stage(build: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """A stage that first frees the disk that earlier ones used."""
+    @wraps(build)
+    def staged(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with stage(docs):
+            return build(spark, docs, sf_dir)
+    return staged
+
+
+@_stage
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules of their language and source reject."""
     return quality_rules.keep_good(docs)
 
 
+@_stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of similar ones."""
     return shingle_join.keep_one_of_each(docs)
 
 
+@_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes passages of 13 words or more that an earlier document has.
 
@@ -42,11 +56,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(*(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
 
 
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents, some more than once, so that sources reach their target weights."""
     return source_mix.mix_documents(docs)
 
 
+@_stage
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids (packed, 4 bytes each) of every document, and whether they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
@@ -68,6 +84,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the whole ``documents`` table after all stages."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    for name, build in STAGES:
+        docs = written(build(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
