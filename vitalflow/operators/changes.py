@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from vitalflow.functions.evaluation import once
 from vitalflow.functions.json_codec import decode_text, is_json_object
+from vitalflow.operators.digests import part_digests
 from vitalflow.operators.ordered import with_preceding
 from vitalflow.schemas import CHANGE_ENVELOPE, OBSERVATION_COLUMNS
 
@@ -31,6 +32,10 @@ CREATE_OPS = ("r", "c")
 CHANGE_OPS = ("r", "c", "u", "d")
 OBSERVATION_KEY = ("location", "date")
 
+#: Groups of keys whose digests are compared before rows are. Those that differ are broadcast,
+#: one number each, so this bounds the broadcast to a few megabytes.
+KEY_GROUPS = 1 << 18
+
 _HEADER = [f for f in CHANGE_ENVELOPE.fields if f.name not in ("before", "after")]
 _RAW_IMAGES = [T.StructField("before", T.StringType(), True), T.StructField("after", T.StringType(), True)]
 
@@ -201,11 +206,18 @@ def capture_changes(old: DataFrame, new: DataFrame, key: Sequence[str] = OBSERVA
     taking ``copies`` of every ``before`` out of ``old`` and putting as many of every
     ``after`` in gives ``new``. A key where one row was replaced by one other is an update;
     all else is deletes and creates. NULL key parts compare equal.
-    """
-    def counted(df: DataFrame, sign: int) -> DataFrame:
-        return df.select(F.struct(*columns).alias("row"), F.lit(sign).cast("long").alias("moved"))
 
-    moved = (counted(old, -1).unionByName(counted(new, 1))
+    Digests of groups of keys are compared first, and only rows of groups that differ are
+    shuffled: none for equal snapshots. Both are read twice for that.
+    """
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(*columns).select(F.struct(*columns).alias("row"), F.lit(sign).cast("long").alias("moved"))
+
+    both = signed(old, -1).unionByName(signed(new, 1))
+    group = F.pmod(F.xxhash64(*[F.col(f"row.{k}") for k in key]), F.lit(KEY_GROUPS))
+    flat = both.select("row.*", F.col("moved").alias("__moved"), group.alias("__group"))
+    changed = part_digests(flat, F.col("__group"), columns, F.col("__moved")).where("rows <> 0 OR digest <> 0")
+    moved = (both.join(F.broadcast(changed.select("part")), group == F.col("part"), "left_semi")
              .groupBy("row").agg(F.sum("moved").alias("moved")).where(F.col("moved") != 0)
              .select(*[F.col(f"row.{k}").alias(k) for k in key], "row", "moved"))
     replaced = (moved.groupBy(*key)

@@ -15,6 +15,7 @@ from vitalflow.operators import report as R
 from vitalflow.operators.described_changes import schema_changes
 from vitalflow.plans.observations import RATE_REPORT_SQL
 from vitalflow.schemas import OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS
+from vitalflow.sources.snapshots import changes_between, save_snapshot
 from vitalflow.sources.table_store import write_folder
 from vitalflow.sources.tables import read_table
 from vitalflow.sources.topics import FileTopics, read_topic, write_topic_batch
@@ -98,6 +99,17 @@ def capture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.capture_changes(old, new)
 
 
+def changes_between_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same changes from saved snapshots, of which only the months that differ are read.
+
+    A daily job saves one snapshot a day and compares it with that of the day before.
+    """
+    job = new_job_dir(spark, "snapshots")
+    for name in ("covid_data_prev", "covid_data"):
+        save_snapshot(read_table(spark, tables_dir, name), f"{job}/{name}")
+    return changes_between(spark, f"{job}/covid_data_prev", f"{job}/covid_data")
+
+
 ROUTE_CHANGES_SQL = """
 WITH messages_text AS (
   SELECT decode(value) AS v FROM messages
