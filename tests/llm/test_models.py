@@ -129,6 +129,14 @@ def test_classifiers_without_labels_still_score(spark):
     assert [r["predicted"] for r in toxicity.score_toxicity(docs, toxicity.fit(docs, none)).collect()] == [0, 0]
 
 
+def test_changes_of_a_text_are_merged():
+    """A made-up text that repeats one sentence: each swap is there once, with its number."""
+    names = frozenset({"men", "women"})
+    slot = {name: toxicity.word_slots(name, names) for name in names}
+    assert toxicity.changes("The men left. " * 500 + "Men and women stay.", [("men", "women")], names) == {
+        (slot["men"], slot["women"]): 500, (slot["men"], ()): 1, (slot["women"], ()): 1}
+
+
 def test_swapped_names_lower_false_alarms(spark):
     """In these made-up texts insults always name one group, so its name alone looks toxic."""
     insults = [f"{prose(i, 12)}. the men are vile {prose(i + 500, 3)}" for i in range(60)]
@@ -139,7 +147,7 @@ def test_swapped_names_lower_false_alarms(spark):
     fair = toxicity.fit(docs, labels)
     scores = [r["score"] for r in toxicity.score_toxicity(mention, fair).orderBy("doc_id").collect()]
     slots = [toxicity.text_slots(t, fair.names) for t in insults + neutral]
-    unfair = toxicity.fit_words(slots, np.array([1] * 60 + [0] * 60), [], fair.names)
+    unfair = toxicity.fit_words(slots, np.array([1] * 60 + [0] * 60), Counter(), fair.names)
     weight = lambda model, word: model.weights[toxicity.word_slots(word, fair.names)[0]]
     assert weight(unfair, "men") > 3 * abs(weight(fair, "men") - weight(fair, "women"))
     assert scores[0] < 0.5 < scores[1]

@@ -89,6 +89,14 @@ def test_token_counts_match_the_library(spark):
         assert row["n"] == len(library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids)
 
 
+def test_remembered_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 3)
+    with open(tokenizer("byte_bpe_50k.json"), "rb") as file:
+        counter = token_counts.MergeCounter(file.read())
+    assert [counter.text("a bb ccc dddd eeeee " + "x" * 1000) for _ in range(2)] == [counter.text("a bb ccc dddd eeeee ") - 1 + counter.text(" " + "x" * 1000)] * 2
+    assert len(counter.words) <= 3 and max(map(len, counter.words)) <= token_counts.REMEMBERED_CHARS
+
+
 def plain_repeats(texts: list[str | None]) -> list[tuple[list[bytes], set[int]]]:
     """The words of each text, and the places of those that an earlier text has."""
     words = [(t or "").encode().split() for t in texts]

@@ -8,6 +8,7 @@ score. What the label owes to the name alone is thereby unlearned.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -71,6 +72,19 @@ def swaps(text: str, terms: Sequence[Sequence[str]]) -> Iterable[tuple[str, str]
                     yield sentence, re.sub(rf"\b{re.escape(term)}\b", other, sentence)
 
 
+def changes(text: str, terms: Sequence[Sequence[str]], names: frozenset[str]) -> Counter[tuple[tuple[int, ...], tuple[int, ...]]]:
+    """How often swaps in ``text`` take which features away and bring which in.
+
+    Only names differ, and they have one feature each, so there are no more kinds of change
+    than pairs of names and a few, however long the text.
+    """
+    found = Counter()
+    for before, after in swaps(text, terms):
+        before, after = text_slots(before, names), text_slots(after, names)
+        found[tuple(np.setdiff1d(before, after).tolist()), tuple(np.setdiff1d(after, before).tolist())] += 1
+    return found
+
+
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
     """``weights`` by slot, the ``bias``, and the names of groups."""
@@ -96,20 +110,21 @@ class _Rows:
         return np.bincount(self.slot, self.sign * g[self.row], minlength=size)
 
 
-def _telling(slots: list[np.ndarray], labels: np.ndarray, changes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The features worth a weight: clearly more common under one label, or part of a swap."""
+def _telling(slots: list[np.ndarray], labels: np.ndarray, swapped: list[int]) -> np.ndarray:
+    """The features worth a weight: clearly more common under one label, or ``swapped``."""
     count = lambda rows: np.bincount(np.concatenate(rows), minlength=SLOTS)
     toxic, every = count([s for s, t in zip(slots, labels) if t]), count(slots)
     rate = labels.mean()
     surprise = np.abs(toxic - every * rate) / np.sqrt(np.maximum(every * rate * (1 - rate), 1e-9))
-    swapped = count([*chain.from_iterable(changes), np.zeros(0, np.int64)])
-    return np.flatnonzero((every >= 3) & (surprise >= 3) | (swapped > 0))
+    telling = (every >= 3) & (surprise >= 3)
+    telling[swapped] = True
+    return np.flatnonzero(telling)
 
 
 def fit_words(
     slots: list[np.ndarray],
     labels: np.ndarray,
-    changes: list[tuple[np.ndarray, np.ndarray]],
+    changes: Counter[tuple[tuple[int, ...], tuple[int, ...]]],
     names: frozenset[str],
     fairness: float = 10.0,
     sparsity: float = 2e-4,
@@ -117,19 +132,19 @@ def fit_words(
 ) -> ToxicityModel:
     """Fits the classifier by accelerated proximal steps.
 
-    ``changes`` are the features before and after each swap, and ``fairness`` is the charge
-    on the squared change of the score. ``sparsity`` drops words that say little, so that
+    ``changes`` counts the features that swaps took away and brought in, and ``fairness`` is the
+    charge on the squared change of the score. ``sparsity`` drops words that say little, so that
     a long neutral text doesn't add up to a toxic one. Both labels weigh the same in sum.
     """
     labels = np.asarray(labels, dtype=float)
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel(np.zeros(SLOTS, np.float32), 5.0 if labels.any() else -5.0, names)
-    used = _telling(slots, labels, changes)
+    used = _telling(slots, labels, sorted({s for change in changes for side in change for s in side}))
     near = lambda s: np.flatnonzero(np.isin(used, s, assume_unique=True))
     x = _Rows([near(s) for s in slots])
-    parts = [(near(np.setdiff1d(b, a)), near(np.setdiff1d(a, b))) for a, b in changes]
+    parts = [(near(came), near(gone)) for gone, came in changes]
     c = _Rows([np.concatenate(p) for p in parts], [np.repeat([1.0, -1.0], [len(p), len(m)]) for p, m in parts])
-    charge = fairness / max(1, c.n)
+    charge = fairness / max(1, changes.total()) * np.array(list(changes.values()), dtype=float)
     share = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (len(labels) - labels.sum()))
     # The loss curves by no more than this along each slot, so rare ones take large steps.
     width = lambda rows: np.bincount(rows.row, minlength=rows.n)
@@ -160,21 +175,18 @@ def fit(
     """Learns from at most ``most_rows`` labelled rows of ``docs``, whose features come to the driver."""
     names = frozenset(chain.from_iterable(terms))
 
-    @F.arrow_udf("struct<slots: binary, before: array<binary>, after: array<binary>>")
+    @F.arrow_udf("struct<slots: binary, changes: array<struct<gone: array<int>, came: array<int>, times: long>>>")
     def rows(texts: pa.Array) -> pa.Array:
-        packed = lambda t: text_slots(t, names).tobytes()
-        found = []
-        for text in texts:
-            pairs = list(swaps(text.as_py() or "", terms))
-            found.append((packed(text.as_py()), [packed(a) for a, _ in pairs], [packed(b) for _, b in pairs]))
-        kinds = (pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary()))
-        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)]
-        return pa.StructArray.from_arrays(columns, ["slots", "before", "after"])
+        found = [(text_slots(t.as_py(), names).tobytes(), changes(t.as_py() or "", terms, names)) for t in texts]
+        change = pa.struct([("gone", pa.list_(pa.int32())), ("came", pa.list_(pa.int32())), ("times", pa.int64())])
+        listed = [[{"gone": gone, "came": came, "times": n} for (gone, came), n in c.items()] for _, c in found]
+        return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.binary()), pa.array(listed, pa.list_(change))], ["slots", "changes"])
 
     sample = labelled_sample(docs, labels, label, most_rows).select(rows("text").alias("r"), "label").select("r.*", "label").collect()
-    read = lambda raw: np.frombuffer(raw, np.int32)
-    changes = [(read(a), read(b)) for r in sample for a, b in zip(r["before"], r["after"])]
-    return fit_words([read(r["slots"]) for r in sample], np.array([r["label"] for r in sample]), changes, names)
+    swapped = Counter()
+    for c in chain.from_iterable(r["changes"] for r in sample):
+        swapped[tuple(c["gone"]), tuple(c["came"])] += c["times"]
+    return fit_words([np.frombuffer(r["slots"], np.int32) for r in sample], np.array([r["label"] for r in sample]), swapped, names)
 
 
 def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:

@@ -8,6 +8,7 @@ merges. The vocabulary comes from a ``tokenizers`` JSON file of a byte-level BPE
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -23,8 +24,8 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 _BITS = 24
 _NUMBER, _PLACE = (1 << _BITS) - 1, (1 << 40) - 1
 
-#: Distinct words whose counts a Python worker remembers.
-REMEMBERED_WORDS = 1 << 18
+#: Distinct words whose counts a Python worker remembers, and the characters of the longest.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 1 << 18, 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -38,6 +39,22 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class _Remembered(dict):
+    """Counts by word, worked out when first asked for. Once full, it starts afresh."""
+
+    def __init__(self, count: Callable[[str], int]):
+        super().__init__()
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        n = self._count(word)
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = n
+        return n
+
+
 class MergeCounter:
     """Counts the tokens of texts under one vocabulary."""
 
@@ -56,7 +73,7 @@ class MergeCounter:
             self._merges[numbers[left] << _BITS | numbers[right]] = rank << _BITS | merged
         added = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self._added = regex.compile("|".join(map(regex.escape, added)) or r"(?!)")
-        self.word = lru_cache(REMEMBERED_WORDS)(self._word)
+        self.words = _Remembered(self._word)
 
     def _word(self, word: str) -> int:
         merges = self._merges.get
@@ -93,7 +110,7 @@ class MergeCounter:
     def text(self, text: str) -> int:
         """Tokens of ``text``; each added token's string counts as one."""
         parts = self._added.split(text)
-        count = self.word
+        count = self.words.__getitem__
         return len(parts) - 1 + sum(sum(map(count, WORDS.findall(part))) for part in parts)
 
 
