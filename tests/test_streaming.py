@@ -81,6 +81,23 @@ def test_replayed_batch_adds_nothing(spark):
     assert S.read_table(spark, table).count() == 4
 
 
+def test_preview_collects_only_what_it_prints(spark, capsys):
+    """The topic has 4 MB; tasks may send 1 MB to the driver."""
+    job = new_job_dir(spark, "test-preview")
+    topics, conf = FileTopics(f"{job}/topics"), spark.sparkContext._jsc.sc().conf()
+    long = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{k}")).cast("string"), 256) for k in range(16)])
+    write_topic_batch(spark.range(0, 4000, 1, 4).select(long.alias("value")), topics, "t")
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "1m")
+    try:
+        P.console_preview(spark, topics, job, "t", num_rows=3)
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    printed = capsys.readouterr().out
+    assert "Batch 0: 4000 rows" in printed
+    assert sum(len(cell.strip()) == 1024 for cell in printed.split("|")) == 3
+
+
 def _change(op, seq, location, date_days, total_cases=None, wrapped=False):
     image = {c: None for c in OBSERVATION_COLUMNS}
     image.update({"location": location, "date": date_days, "total_cases": total_cases,

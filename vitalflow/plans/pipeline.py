@@ -190,10 +190,21 @@ def inspect(spark: SparkSession, topics: Topics, job_dir: str, topic: str = REPO
 
 
 def console_preview(spark: SparkSession, topics: Topics, job_dir: str, topic: str = REPORT_TOPIC,
-                    timeout_s: float | None = None):
-    """Print a topic's decoded key and value with Spark's console sink, untruncated."""
+                    num_rows: int = 20, timeout_s: float | None = None):
+    """Print each micro-batch of a topic: its size and its first decoded keys and values, untruncated.
+
+    Executors decode and count every message; only the rows to print come to the driver.
+    Spark's console sink prints as many rows, but collects the whole micro-batch for that.
+    """
     text = topic_text(read_topic(spark, topics, topic, stream=True)).select("key", "value")
-    writer = (text.writeStream.outputMode("append").format("console").option("truncate", "false")
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        batch.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+        print(f"Batch {batch_id}: {seen.get['rows']} rows")
+        batch.show(num_rows, truncate=False)
+
+    writer = (text.writeStream.outputMode("append").foreachBatch(show)
               .option("checkpointLocation", checkpoint_for(job_dir, f"console_{topic}")))
     return drain(writer.trigger(availableNow=True).start(), timeout_s)
 
