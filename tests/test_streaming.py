@@ -19,6 +19,7 @@ from tests.oracle import assert_same_rows
 from vitalflow.plans import pipeline as P
 from vitalflow.schemas import OBSERVATION_COLUMNS, TOPIC_RECORD
 from vitalflow.sources import table_store as S
+from vitalflow.sources import topics as T
 from vitalflow.sources.topics import FileTopics, read_topic, store_records, write_topic_batch, write_topic_stream
 from vitalflow.streaming import upserts as U
 from vitalflow.streaming.runs import drain, new_job_dir
@@ -171,6 +172,23 @@ def test_ingest_restart_publishes_each_file_once(spark):
     assert [r.date for r in got if r.iso_code == "X2"] == [None]
 
 
+def test_publishing_looks_through_the_topic_once_a_run(spark, monkeypatch):
+    job = new_job_dir(spark, "test-segments")
+    topics, out, listed = FileTopics(f"{job}/in"), FileTopics(f"{job}/out"), []
+    listing = T._segments
+    monkeypatch.setattr(T, "_segments", lambda *of: listed.append(of) or listing(*of))
+    for run in range(2):
+        for i in range(run * 6, run * 6 + 6):
+            store_records(_records(spark, "t", [str(i)]), topics, "t", segment=f"seq-{i:012d}")
+        listed.clear()
+        values = read_topic(spark, topics, "t", max_per_trigger=1).select("value")
+        drain(write_topic_stream(values, out, "t", f"{job}/checkpoint").trigger(availableNow=True).start())
+        assert len(listed) <= 3
+    got = read_topic(spark, out, "t", stream=False).collect()
+    assert sorted(int(r["value"]) for r in got) == list(range(12))
+    assert len({(r["partition"], r["offset"]) for r in got}) == 12
+
+
 def test_lines_are_data_whatever_they_hold(spark):
     """Only a file's first line is left out; files are read in parts of a few bytes."""
     job = new_job_dir(spark, "test-lines")
