@@ -66,10 +66,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids (packed, 4 bytes each) of every document, and whether they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    encoded = once(docs, byte_bpe.encode(spark, F.col("text"), ranks), "token_ids")
-    whole = byte_bpe.decode(spark, F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    n_tokens = (F.octet_length("token_ids") / 4).cast("long")
-    return encoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", whole.alias("round_trip"))
+    encoded = once(docs, byte_bpe.round_trip(spark, F.col("text"), ranks), "tokens")
+    ids, whole = F.col("tokens.ids"), F.col("tokens.raw") == F.coalesce("text", F.lit("")).cast("binary")
+    n_tokens = (F.octet_length(ids) / 4).cast("long")
+    return encoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), ids.alias("token_ids"), whole.alias("round_trip"))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.rows import documents, odd_texts, prose
 from vitalflow.functions.evaluation import once
 from vitalflow.llm import byte_bpe, quality_rules, shingle_join, source_mix, substring_dedup, token_counts
@@ -61,6 +62,18 @@ def test_encoding_round_trip(spark):
         assert row["raw"] == (row["text"] or "").encode()
 
 
+def test_one_worker_encodes_and_decodes(spark):
+    """The stage of the corpus pipeline gives what both operators give, and a task has one Python worker."""
+    path = tokenizer("byte_bpe_multi_50k.tiktoken")
+    docs = documents(spark, odd_texts(), extra=True).select("doc_id", "text", F.lit("en").alias("lang"), F.lit("web").alias("source"))
+    wanted = {r["doc_id"]: r["ids"] for r in docs.select("doc_id", byte_bpe.encode(spark, F.col("text"), path).alias("ids")).collect()}
+    staged = corpus_pipeline.encode_tokens(spark, docs, "")
+    assert staged._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    rows = staged.collect()
+    assert {r["doc_id"]: r["token_ids"] for r in rows} == wanted
+    assert all(r["round_trip"] and r["n_tokens"] == len(r["token_ids"]) // 4 for r in rows)
+
+
 def test_cut_texts_encode_like_whole_ones(monkeypatch):
     """White space of any kind is cut out where it's long; here that's three characters."""
     monkeypatch.setattr(byte_bpe, "_LONG_SPACE", re.compile(byte_bpe._LONG_SPACE.pattern.replace("10000", "3")))

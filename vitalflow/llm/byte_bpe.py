@@ -72,6 +72,12 @@ def encode_text(ranks: bytes, text: str, size: int = PIECE_CHARS) -> bytes:
     return b"".join(np.array(ids, dtype="<u4").tobytes() for ids in found)
 
 
+def decode_ids(ranks: bytes, packed: pa.Array) -> pa.Array:
+    """The bytes that each array of packed token ids stands for."""
+    codec = encoding(ranks)
+    return pa.array((codec.decode_bytes(np.frombuffer(p.as_py() or b"", "<u4").tolist()) for p in packed), pa.binary())
+
+
 def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     """Packed token ids of each whole text; a null text encodes like an empty one.
 
@@ -96,7 +102,21 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def raw(packed: pa.Array) -> pa.Array:
-        codec = encoding(ranks.value)
-        return pa.array((codec.decode_bytes(np.frombuffer(p.as_py() or b"", "<u4").tolist()) for p in packed), pa.binary())
+        return decode_ids(ranks.value, packed)
 
     return raw(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, ranks_path: str) -> Column:
+    """What ``encode`` makes of each text and ``decode`` of that: a struct of ``ids`` and ``raw``.
+
+    One Python worker per task does both, so a task holds one vocabulary and one batch of texts.
+    """
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    @F.arrow_udf("ids binary, raw binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = pa.array((encode_text(ranks.value, t.as_py() or "") for t in texts), pa.binary())
+        return pa.StructArray.from_arrays([ids, decode_ids(ranks.value, ids)], ["ids", "raw"])
+
+    return both(text)

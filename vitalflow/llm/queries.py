@@ -40,10 +40,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, ranks: str = "byte_bpe_mult
     """Token ids of every whole text and the bytes they decode to, as counts and digests."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], ranks)
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    ids = once(docs, byte_bpe.encode(spark, F.col("text"), path), "ids").drop("text")
-    raw = byte_bpe.decode(spark, F.col("ids"), path)
+    tokens = once(docs, byte_bpe.round_trip(spark, F.col("text"), path), "tokens").select("doc_id", "tokens.*")
     digest = lambda column: F.sha2(column, 256)
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), digest(F.col("ids")).alias("ids_sha256"), digest(raw).alias("decoded_sha256"))
+    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), digest(F.col("ids")).alias("ids_sha256"), digest(F.col("raw")).alias("decoded_sha256"))
 
 
 def merged_token_counts(spark: SparkSession, sf_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024) -> DataFrame:
