@@ -189,6 +189,25 @@ def test_publishing_looks_through_the_topic_once_a_run(spark, monkeypatch):
     assert len({(r["partition"], r["offset"]) for r in got}) == 12
 
 
+def test_batch_publish_between_micro_batches_keeps_offsets_apart(spark, monkeypatch):
+    job = new_job_dir(spark, "test-between")
+    topics, out, write = FileTopics(f"{job}/in"), FileTopics(f"{job}/out"), write_topic_batch
+    for i in range(3):
+        store_records(_records(spark, "t", [str(i)]).coalesce(1), topics, "t", segment=f"seq-{i:012d}")
+
+    def followed_by_another(rows, *where):
+        done = write(rows, *where)
+        write(spark.createDataFrame([("9",)], "value string").coalesce(1), out, "t")
+        return done
+
+    monkeypatch.setattr(T, "write_topic_batch", followed_by_another)
+    values = read_topic(spark, topics, "t", max_per_trigger=1).select("value")
+    drain(write_topic_stream(values, out, "t", f"{job}/checkpoint").trigger(availableNow=True).start())
+    got = read_topic(spark, out, "t", stream=False).collect()
+    assert sorted(int(r["value"]) for r in got) == [0, 1, 2, 9, 9, 9]
+    assert len({(r["partition"], r["offset"]) for r in got}) == 6
+
+
 def test_lines_are_data_whatever_they_hold(spark):
     """Only a file's first line is left out; files are read in parts of a few bytes."""
     job = new_job_dir(spark, "test-lines")
