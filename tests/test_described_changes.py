@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import glob
 import json
 import os
 import random
@@ -143,3 +144,17 @@ def test_replicated_tables_follow_their_columns(spark, tmp_path):
     assert b.select("day").first()[0] == dt.date(1969, 12, 31)
     assert [r["reason"] for r in spark.read.parquet(f"{job}/set_aside").select("reason").collect()] == ["unreadable"]
     assert U.replicated_rows(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_one_segment_is_decoded_by_many_tasks(spark, tmp_path):
+    """Each task that decodes unusable messages sets them aside in a file of its own. Spark would
+    merge so few messages into one task again, so that is switched off."""
+    topics, job = FileTopics(f"{tmp_path}/topics"), f"{tmp_path}/job"
+    store_records(records(spark, [(None, "junk")] * 100).coalesce(1), topics, "t")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        U.replicate_tables(spark, topics, job, ["t"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark.read.parquet(f"{job}/set_aside").count() == 100
+    assert len(glob.glob(f"{job}/set_aside/*.parquet")) > 4
