@@ -172,6 +172,35 @@ def test_ingest_restart_publishes_each_file_once(spark):
     assert [r.date for r in got if r.iso_code == "X2"] == [None]
 
 
+def test_ingest_writes_local_logs_quickly_unless_told_otherwise(spark, monkeypatch):
+    """A checkpoint that one writer began is carried on by the other; no file is read again."""
+    job, setting, used = new_job_dir(spark, "test-logs"), "spark.sql.streaming.checkpointFileManagerClass", []
+    landing, topics, write = os.path.join(job.removeprefix("file:"), "landing"), FileTopics(f"{job}/topics"), write_topic_batch
+    os.makedirs(landing)
+
+    def noted(rows, *where):
+        used.append(rows.sparkSession.conf.get(setting).rsplit(".", 1)[1])
+        return write(rows, *where)
+
+    monkeypatch.setattr(T, "write_topic_batch", noted)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.checkpointing.FileContextBasedCheckpointFileManager")
+    try:
+        for run, name in enumerate(("a", "b")):
+            _write_csv(landing, f"{name}.csv", ["iso_code", name], 1_000_000 + run)
+            P.ingest(spark, landing, topics, job)
+            spark.conf.unset(setting)
+    finally:
+        spark.conf.unset(setting)
+    assert used == ["FileContextBasedCheckpointFileManager", "FileSystemBasedCheckpointFileManager"]
+    assert sorted(r.iso_code for r in P.published_observations(spark, topics).collect()) == ["a", "b"]
+
+
+def test_topic_names_may_hold_quotes(spark):
+    topics = FileTopics(f"{new_job_dir(spark, 'test-names')}/topics")
+    write_topic_batch(spark.createDataFrame([("1", "a")], "key string, value string"), topics, "it's")
+    assert [(r.topic, bytes(r.key), bytes(r.value)) for r in read_topic(spark, topics, "it's", stream=False).collect()] == [("it's", b"1", b"a")]
+
+
 def test_publishing_looks_through_the_topic_once_a_run(spark, monkeypatch):
     job = new_job_dir(spark, "test-segments")
     topics, out, listed = FileTopics(f"{job}/in"), FileTopics(f"{job}/out"), []
