@@ -218,6 +218,16 @@ def test_publishing_looks_through_the_topic_once_a_run(spark, monkeypatch):
     assert len({(r["partition"], r["offset"]) for r in got}) == 12
 
 
+def test_a_taken_number_is_found_without_listing_the_topic(spark):
+    topics, rows = FileTopics(f"{new_job_dir(spark, 'test-taken')}/topics"), spark.createDataFrame([("a",)], "value string")
+    write_topic_batch(rows, topics, "t", source="one")
+    store_records(_records(spark, "t", ["b"]), topics, "t", segment=f"seq-{1:012d}")
+    write_topic_batch(rows, topics, "t")
+    assert [T._taken(spark, topics, "t", n) for n in range(4)] == [True, True, True, False]
+    assert os.path.isdir(f"{topics.path('t').removeprefix('file:')}/_numbers/{2:012d}")
+    assert read_topic(spark, topics, "t", stream=False).count() == 3
+
+
 def test_batch_publish_between_micro_batches_keeps_offsets_apart(spark, monkeypatch):
     job = new_job_dir(spark, "test-between")
     topics, out, write = FileTopics(f"{job}/in"), FileTopics(f"{job}/out"), write_topic_batch
